@@ -1,0 +1,527 @@
+"""Reference SQL of the reports, for DuckDB over views named after the inputs.
+
+Each constant states, in plain SQL written from the report's definition, what
+the matching job returns; the tests run both and compare the results.  The
+donor key uses ``||`` because it yields NULL when any part is NULL.
+"""
+
+from __future__ import annotations
+
+DONOR_KEY = "name || zip_code || employer || occupation"
+
+OFFICE_LABEL = ("CASE WHEN cand_office = 'S' THEN 'Senate' WHEN cand_office = 'H' THEN 'House' "
+                "WHEN cand_office = 'P' THEN 'President' "
+                "WHEN cand_office = '' OR cand_office IS NULL THEN 'Unknown' ELSE cand_office END")
+
+RESOLVED_STATE = ("CASE WHEN cand_office_st IN ('US', '') OR cand_office_st IS NULL THEN cand_st "
+                  "ELSE cand_office_st END")
+
+BUCKETS = ["ind_cont", "pac_cont", "org_cont", "can_cont", "com_cont", "ccm_cont", "pty_cont", "unknown_cont"]
+
+BUCKET_CASES = ",\n".join(
+    [f"CASE WHEN entity_tp = '{c}' THEN transaction_amt ELSE 0 END AS {c.lower()}_cont"
+     for c in ["IND", "PAC", "ORG", "CAN", "COM", "CCM", "PTY"]]
+    + ["CASE WHEN entity_tp = '' OR entity_tp IS NULL THEN transaction_amt ELSE 0 END AS unknown_cont"])
+
+BUCKET_SUMS = ", ".join(f"sum({b}) AS {b}" for b in BUCKETS)
+
+DEDUP_SQL = f"""
+SELECT DISTINCT state, cmte_id, tran_id, transaction_amt, transaction_dt, transaction_pgi, entity_tp,
+       {DONOR_KEY} AS unique_donor
+FROM contributions
+"""
+
+
+def _office_filter(offices: tuple[str, ...] | None) -> str:
+    if offices is None:
+        return "TRUE"
+    return "cand_office IN (" + ", ".join(f"'{o}'" for o in offices) + ")"
+
+
+def _matched_sql(offices=("S",), wide=True, exclusive=False) -> str:
+    cond = _office_filter(offices)
+    office = OFFICE_LABEL if wide else "CAST(NULL AS VARCHAR)"
+    cid = "cand_id" if wide else "CAST(NULL AS VARCHAR)"
+    shared = ("AND cand_pcc NOT IN (SELECT cand_pcc FROM candidates WHERE cand_pcc IS NOT NULL "
+              "GROUP BY cand_pcc HAVING count(DISTINCT cand_id) > 1)") if exclusive else ""
+    return f"""
+WITH indv AS ({DEDUP_SQL}),
+can AS (
+    SELECT DISTINCT cand_id, cand_name, {office} AS office, {RESOLVED_STATE} AS state
+    FROM candidates WHERE {cond}
+),
+cmt AS (
+    SELECT DISTINCT cand_pcc, {cid} AS cand_id, cand_name, {office} AS office, {RESOLVED_STATE} AS state
+    FROM candidates
+    WHERE {cond} AND (SELECT count(DISTINCT cand_id) FROM candidates) > 1 {shared}
+)
+SELECT indv.*,
+       coalesce(can.state, cmt.state) AS filer_state,
+       coalesce(can.cand_id, cmt.cand_id) AS candidate_id,
+       coalesce(can.cand_name, cmt.cand_name) AS candidate,
+       coalesce(can.office, cmt.office) AS office
+FROM indv
+LEFT JOIN can ON indv.cmte_id = can.cand_id
+LEFT JOIN cmt ON indv.cmte_id = cmt.cand_pcc
+WHERE coalesce(can.state, cmt.state) IS NOT NULL
+"""
+
+
+def _rows_sql(offices=("S",), wide=True, exclusive=False, extra: str = "") -> str:
+    """Fact rows without the window measures."""
+    return f"""
+SELECT tran_id, cmte_id AS filer_id, filer_state, candidate_id, candidate, office, unique_donor,
+       state AS donor_state, transaction_amt, {BUCKET_CASES} {extra}
+FROM ({_matched_sql(offices, wide, exclusive)}) m
+WHERE state <> filer_state
+"""
+
+
+def _fact_sql(offices=("S",), wide=True, exclusive=False) -> str:
+    ids = "candidate_id, " if wide else ""
+    office = "office, " if wide else ""
+    return f"""
+SELECT tran_id, filer_id, filer_state, {ids}candidate, {office}unique_donor, donor_state, transaction_amt,
+       quantile_cont(CAST(transaction_amt AS DOUBLE), 0.5) OVER (PARTITION BY filer_id) AS median_cont_to_can,
+       sum(transaction_amt) OVER (PARTITION BY filer_id, donor_state) AS total_to_can_by_donor_state,
+       sum(transaction_amt) OVER (PARTITION BY donor_state) AS total_cont_by_donor_state,
+       {", ".join(BUCKETS)}
+FROM ({_rows_sql(offices, wide, exclusive)}) r
+"""
+
+
+OUT_OF_STATE_FACT_SQL = _fact_sql()
+SENATE_OUT_OF_STATE_FACT_SQL = _fact_sql(wide=False)
+EXCLUSIVE_COMMITTEE_FACT_SQL = _fact_sql(exclusive=True)
+OUT_OF_STATE_ROWS_SQL = _rows_sql()
+
+CANDIDATE_DIM_SQL = f"""
+SELECT DISTINCT cand_id, cand_name, {RESOLVED_STATE} AS state, CAST(NULL AS VARCHAR) AS cand_office
+FROM candidates WHERE cand_office IN ('S')
+"""
+
+COMMITTEE_CANDIDATE_BRIDGE_SQL = f"""
+SELECT DISTINCT cand_pcc, CAST(NULL AS VARCHAR) AS cand_id, cand_name, {RESOLVED_STATE} AS state,
+       CAST(NULL AS VARCHAR) AS cand_office
+FROM candidates
+WHERE cand_office IN ('S') AND (SELECT count(DISTINCT cand_id) FROM candidates) > 1
+"""
+
+COMMITTEE_DIM_SQL = "SELECT DISTINCT cmte_id, cmte_nm, tres_nm, cmte_st FROM committees"
+
+FILER_TRANSACTIONS_SQL = "SELECT DISTINCT cmte_id, tran_id FROM contributions"
+
+TRANSACTION_FILERS_SQL = f"""
+WITH tx AS (SELECT DISTINCT cmte_id, tran_id FROM contributions),
+can AS (SELECT DISTINCT cand_id, cand_name, {RESOLVED_STATE} AS cand_state FROM candidates WHERE cand_office = 'S'),
+cm AS (SELECT DISTINCT cmte_id, cmte_nm, tres_nm, cmte_st FROM committees)
+SELECT tx.tran_id, tx.cmte_id AS filer_id,
+       CASE WHEN can.cand_id IS NOT NULL THEN 'Candidate' WHEN cm.cmte_id IS NOT NULL THEN 'Committee'
+            ELSE 'Unknown' END AS filer_type,
+       coalesce(can.cand_state, cm.cmte_st) AS filer_state,
+       coalesce(can.cand_name, cm.cmte_nm) AS filer_name
+FROM tx LEFT JOIN can ON tx.cmte_id = can.cand_id LEFT JOIN cm ON tx.cmte_id = cm.cmte_id
+"""
+
+SENATE_DONOR_LEADERBOARD_SQL = f"""
+SELECT filer_id, candidate AS cand_name, count(tran_id) AS donations, count(DISTINCT unique_donor) AS donors,
+       CAST(sum(transaction_amt) AS DOUBLE) / nullif(count(transaction_amt), 0) AS avg_cont,
+       max(median_cont_to_can) AS median_cont, sum(transaction_amt) AS total_cont, {BUCKET_SUMS}
+FROM ({SENATE_OUT_OF_STATE_FACT_SQL}) f
+GROUP BY filer_id, candidate
+ORDER BY donors DESC, filer_id ASC NULLS LAST, cand_name ASC NULLS LAST
+"""
+
+INDIVIDUAL_DONOR_LEADERBOARD_SQL = """
+SELECT cand_name, cand_office_st, count(*) AS donations, sum(transaction_amt) AS total,
+       count(DISTINCT name || zip_code) AS donors
+FROM (SELECT * FROM contributions WHERE entity_tp = 'IND') c
+JOIN (SELECT * FROM candidates WHERE cand_office = 'S') s ON c.cmte_id = s.cand_pcc
+WHERE c.state <> s.cand_office_st
+GROUP BY cand_name, cand_office_st
+ORDER BY donors DESC, cand_name ASC NULLS LAST, cand_office_st ASC NULLS LAST
+"""
+
+CANDIDATE_TOTALS_SQL = f"""
+SELECT candidate_id, candidate, office, filer_state, sum(transaction_amt) AS donations,
+       count(DISTINCT unique_donor) AS donors, sum(transaction_amt) AS contributions, {BUCKET_SUMS}
+FROM ({OUT_OF_STATE_ROWS_SQL}) r
+GROUP BY candidate_id, candidate, office, filer_state
+"""
+
+CANDIDATE_DONOR_STATE_TOTALS_SQL = f"""
+SELECT candidate_id, candidate, office, filer_state, donor_state, count(DISTINCT unique_donor) AS donors,
+       sum(transaction_amt) AS contributions, max(median_cont_to_can) AS overall_median_cont_to_can,
+       max(total_to_can_by_donor_state) AS total_to_can_by_donor_state,
+       max(total_cont_by_donor_state) AS total_cont_by_donor_state, {BUCKET_SUMS}
+FROM ({OUT_OF_STATE_FACT_SQL}) f
+GROUP BY candidate_id, candidate, office, filer_state, donor_state
+"""
+
+FILTERED_CANDIDATE_TOTALS_SQL = f"""
+SELECT candidate_id, candidate, office, filer_state, count(tran_id) AS donations,
+       count(DISTINCT unique_donor) AS donors, sum(transaction_amt) AS contributions, {BUCKET_SUMS}
+FROM ({_rows_sql(("H", "S"))}) r
+GROUP BY candidate_id, candidate, office, filer_state
+"""
+
+
+def _rollup_sql(rows: str) -> str:
+    return f"""
+SELECT donor_state, GROUPING(donor_state) = 1 AS is_total, count(DISTINCT unique_donor) AS donors,
+       count(tran_id) AS donations, sum(transaction_amt) AS contributions
+FROM ({rows}) r
+GROUP BY ROLLUP (donor_state)
+HAVING count(*) > 0
+"""
+
+
+DONOR_STATE_ROLLUP_SQL = _rollup_sql(OUT_OF_STATE_ROWS_SQL)
+EXCLUSIVE_DONOR_STATE_ROLLUP_SQL = _rollup_sql(_rows_sql(exclusive=True))
+
+CANDIDATE_LEADERBOARD_RANK_SQL = f"""
+SELECT candidate_id, candidate, office, filer_state, donors, contributions,
+       CAST(dense_rank() OVER (ORDER BY donors DESC) AS INTEGER) AS rank
+FROM ({CANDIDATE_TOTALS_SQL}) t
+"""
+
+OUT_OF_STATE_SHARE_BY_CANDIDATE_SQL = f"""
+SELECT candidate_id, candidate, office, filer_state,
+       coalesce(sum(CASE WHEN state = filer_state THEN transaction_amt END), 0) AS in_state_amount,
+       coalesce(sum(CASE WHEN state <> filer_state THEN transaction_amt END), 0) AS out_of_state_amount,
+       CASE WHEN coalesce(sum(CASE WHEN state = filer_state THEN transaction_amt END), 0)
+                 + coalesce(sum(CASE WHEN state <> filer_state THEN transaction_amt END), 0) = 0 THEN NULL
+            ELSE CAST(coalesce(sum(CASE WHEN state <> filer_state THEN transaction_amt END), 0) AS DOUBLE)
+                 / CAST(coalesce(sum(CASE WHEN state = filer_state THEN transaction_amt END), 0)
+                        + coalesce(sum(CASE WHEN state <> filer_state THEN transaction_amt END), 0) AS DOUBLE)
+       END AS out_of_state_share
+FROM ({_matched_sql()}) m
+WHERE state IS NOT NULL
+GROUP BY candidate_id, candidate, office, filer_state
+"""
+
+STATE_FLOW_MATRIX_SQL = f"""
+SELECT donor_state, filer_state, count(tran_id) AS donations, count(DISTINCT unique_donor) AS donors,
+       sum(transaction_amt) AS contributions
+FROM ({OUT_OF_STATE_ROWS_SQL}) r
+GROUP BY donor_state, filer_state
+"""
+
+STATE_NET_FLOWS_SQL = f"""
+WITH r AS ({OUT_OF_STATE_ROWS_SQL}),
+states AS (SELECT donor_state AS state FROM r UNION SELECT filer_state FROM r),
+sent AS (SELECT donor_state AS state, sum(transaction_amt) AS amt FROM r GROUP BY 1),
+recv AS (SELECT filer_state AS state, sum(transaction_amt) AS amt FROM r GROUP BY 1)
+SELECT s.state, coalesce(sent.amt, 0) AS sent, coalesce(recv.amt, 0) AS received,
+       coalesce(recv.amt, 0) - coalesce(sent.amt, 0) AS net
+FROM states s LEFT JOIN sent ON s.state = sent.state LEFT JOIN recv ON s.state = recv.state
+"""
+
+MONTHLY_OUT_OF_STATE_BY_CANDIDATE_SQL = f"""
+SELECT candidate_id, CAST(date_trunc('month', transaction_dt) AS DATE) AS month, count(tran_id) AS donations,
+       count(DISTINCT unique_donor) AS donors, sum(transaction_amt) AS contributions
+FROM ({_rows_sql(extra=", transaction_dt")}) r
+GROUP BY 1, 2
+"""
+
+CUMULATIVE_RECEIPTS_BY_CANDIDATE_SQL = f"""
+SELECT candidate_id, transaction_dt, day_amount,
+       sum(day_amount) OVER (PARTITION BY candidate_id ORDER BY transaction_dt
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_amount
+FROM (SELECT candidate_id, transaction_dt, coalesce(sum(transaction_amt), 0) AS day_amount
+      FROM ({_rows_sql(extra=", transaction_dt")}) r
+      WHERE transaction_dt IS NOT NULL GROUP BY 1, 2) d
+"""
+
+MULTI_STATE_DONORS_SQL = f"""
+SELECT unique_donor, count(DISTINCT filer_state) AS filer_states, count(DISTINCT candidate_id) AS candidates,
+       sum(transaction_amt) AS contributions
+FROM ({OUT_OF_STATE_ROWS_SQL}) r
+WHERE unique_donor IS NOT NULL
+GROUP BY unique_donor
+HAVING count(DISTINCT filer_state) >= 3
+"""
+
+TOP_DONORS_BY_CANDIDATE_SQL = f"""
+SELECT candidate_id, rank, unique_donor, contributions FROM (
+    SELECT candidate_id, unique_donor, contributions,
+           CAST(row_number() OVER (PARTITION BY candidate_id
+                                   ORDER BY contributions DESC NULLS LAST, unique_donor ASC) AS INTEGER) AS rank
+    FROM (SELECT candidate_id, unique_donor, sum(transaction_amt) AS contributions
+          FROM ({OUT_OF_STATE_ROWS_SQL}) r WHERE unique_donor IS NOT NULL GROUP BY 1, 2) d
+) t WHERE rank <= 10
+"""
+
+SHARED_COMMITTEE_DOUBLE_COUNT_SQL = f"""
+SELECT filer_id, count(DISTINCT candidate_id) AS candidates, count(*) AS rows,
+       sum(transaction_amt) AS credited_amount
+FROM ({OUT_OF_STATE_ROWS_SQL}) r
+GROUP BY filer_id HAVING count(DISTINCT candidate_id) >= 2
+"""
+
+FACT_CONSISTENCY_CHECK_SQL = f"""
+WITH t AS ({CANDIDATE_TOTALS_SQL}),
+s AS (SELECT candidate_id, candidate, office, filer_state, sum(contributions) AS by_state_total
+      FROM ({CANDIDATE_DONOR_STATE_TOTALS_SQL}) x GROUP BY 1, 2, 3, 4)
+SELECT coalesce(t.candidate_id, s.candidate_id) AS candidate_id, coalesce(t.candidate, s.candidate) AS candidate,
+       coalesce(t.office, s.office) AS office, coalesce(t.filer_state, s.filer_state) AS filer_state,
+       t.contributions AS candidate_total, s.by_state_total
+FROM t FULL OUTER JOIN s
+  ON t.candidate_id IS NOT DISTINCT FROM s.candidate_id AND t.candidate IS NOT DISTINCT FROM s.candidate
+ AND t.office IS NOT DISTINCT FROM s.office AND t.filer_state IS NOT DISTINCT FROM s.filer_state
+WHERE t.office IS NULL AND t.candidate_id IS NULL AND t.candidate IS NULL AND t.filer_state IS NULL
+   OR s.office IS NULL AND s.candidate_id IS NULL AND s.candidate IS NULL AND s.filer_state IS NULL
+   OR t.contributions IS DISTINCT FROM s.by_state_total
+"""
+
+COMMITTEE_MEDIAN_AMOUNT_SQL = f"""
+SELECT cmte_id, count(*) AS records, count(transaction_amt) AS amounts,
+       quantile_cont(CAST(transaction_amt AS DOUBLE), 0.5) AS median_amt, sum(transaction_amt) AS total_amt
+FROM ({DEDUP_SQL}) d GROUP BY cmte_id
+"""
+
+COMMITTEE_DONOR_STATE_TOTALS_SQL = f"""
+SELECT cmte_id, state, records, total_amt,
+       CASE WHEN sum(total_amt) OVER (PARTITION BY cmte_id) = 0 THEN NULL
+            ELSE CAST(total_amt AS DOUBLE) / CAST(sum(total_amt) OVER (PARTITION BY cmte_id) AS DOUBLE) END AS share
+FROM (SELECT cmte_id, state, count(*) AS records, sum(transaction_amt) AS total_amt
+      FROM ({DEDUP_SQL}) d GROUP BY cmte_id, state) p
+"""
+
+DONOR_STATE_TOTALS_SQL = f"""
+SELECT state, count(*) AS records, count(DISTINCT unique_donor) AS donors, sum(transaction_amt) AS total_amt
+FROM ({DEDUP_SQL}) d GROUP BY state
+"""
+
+
+def _bucket_total(cond: str) -> str:
+    return (f"CASE WHEN count(CASE WHEN {cond} THEN 1 END) = 0 THEN 0 "
+            f"ELSE sum(CASE WHEN {cond} THEN transaction_amt END) END")
+
+
+ENTITY_CODES = ["IND", "PAC", "ORG", "CAN", "COM", "CCM", "PTY"]
+
+COMMITTEE_ENTITY_TYPE_AMOUNTS_SQL = (
+    "SELECT cmte_id, sum(transaction_amt) AS total_amt, "
+    + ", ".join(_bucket_total(f"entity_tp = '{c}'") + f" AS {c.lower()}_cont" for c in ENTITY_CODES)
+    + ", " + _bucket_total("entity_tp = '' OR entity_tp IS NULL") + " AS unknown_cont"
+    + f" FROM ({DEDUP_SQL}) d GROUP BY cmte_id")
+
+CONTRIBUTION_SIZE_BANDS_SQL = f"""
+SELECT cmte_id, band, count(*) AS records, count(DISTINCT unique_donor) AS donors, sum(transaction_amt) AS total_amt
+FROM (SELECT *, CASE WHEN transaction_amt < 0 THEN 'refund' WHEN transaction_amt = 0 THEN 'zero'
+                     WHEN transaction_amt <= 200 THEN 'small' WHEN transaction_amt <= 1000 THEN 'medium'
+                     WHEN transaction_amt <= 2800 THEN 'large' ELSE 'over_limit' END AS band
+      FROM ({DEDUP_SQL}) d WHERE transaction_amt IS NOT NULL) b
+GROUP BY cmte_id, band
+"""
+
+REFUNDS_BY_COMMITTEE_SQL = f"""
+SELECT cmte_id, refunds, refund_amt, gross_amt,
+       CASE WHEN gross_amt = 0 THEN NULL ELSE -CAST(refund_amt AS DOUBLE) / CAST(gross_amt AS DOUBLE) END AS refund_ratio
+FROM (SELECT cmte_id, count(CASE WHEN transaction_amt < 0 THEN 1 END) AS refunds,
+             sum(CASE WHEN transaction_amt < 0 THEN transaction_amt END) AS refund_amt,
+             coalesce(sum(CASE WHEN transaction_amt > 0 THEN transaction_amt END), 0) AS gross_amt
+      FROM ({DEDUP_SQL}) d GROUP BY cmte_id) g
+WHERE refunds > 0
+"""
+
+REPEAT_DONOR_RETENTION_SQL = f"""
+SELECT cmte_id, count(*) FILTER (WHERE a) AS donors_2019, count(*) FILTER (WHERE b) AS donors_2020,
+       count(*) FILTER (WHERE a AND b) AS retained,
+       CASE WHEN count(*) FILTER (WHERE a) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE a AND b) AS DOUBLE) / count(*) FILTER (WHERE a) END AS retention
+FROM (SELECT cmte_id, unique_donor, bool_or(year(transaction_dt) = 2019) AS a,
+             bool_or(year(transaction_dt) = 2020) AS b
+      FROM ({DEDUP_SQL}) d
+      WHERE unique_donor IS NOT NULL AND transaction_dt IS NOT NULL
+      GROUP BY cmte_id, unique_donor) x
+GROUP BY cmte_id
+"""
+
+DONOR_PROFILES_SQL = f"""
+SELECT unique_donor, count(*) AS records, sum(transaction_amt) AS total_amt, min(transaction_dt) AS first_dt,
+       max(transaction_dt) AS last_dt, count(DISTINCT cmte_id) AS filers, count(DISTINCT state) AS states
+FROM ({DEDUP_SQL}) d WHERE unique_donor IS NOT NULL GROUP BY unique_donor
+"""
+
+DONOR_KEY_COUNTS_SQL = f"""
+SELECT unique_donor, count(*) AS records, sum(transaction_amt) AS total_amt, count(DISTINCT cmte_id) AS filers,
+       count(DISTINCT state) AS states
+FROM ({DEDUP_SQL}) d WHERE unique_donor IS NOT NULL GROUP BY unique_donor
+"""
+
+
+def _wide_dedup(extra: str) -> str:
+    return f"""
+SELECT DISTINCT state, cmte_id, tran_id, transaction_amt, transaction_dt, transaction_pgi, entity_tp,
+       {DONOR_KEY} AS unique_donor, {extra}
+FROM contributions
+"""
+
+
+def _normalized(c: str) -> str:
+    return f"nullif(upper(trim(regexp_replace(trim({c}), '\\s+', ' ', 'g'))), '')"
+
+
+DONOR_ZIP5_TOTALS_SQL = f"""
+SELECT CASE WHEN regexp_matches(substr(zip_code, 1, 5), '^[0-9]{{5}}$') THEN substr(zip_code, 1, 5) END AS zip5,
+       count(*) AS records, count(DISTINCT unique_donor) AS donors, sum(transaction_amt) AS total_amt
+FROM ({_wide_dedup("zip_code")}) d GROUP BY 1
+"""
+
+EMPLOYER_TOTALS_SQL = f"""
+SELECT {_normalized("employer")} AS employer_norm, count(*) AS records, count(DISTINCT unique_donor) AS donors,
+       sum(transaction_amt) AS total_amt
+FROM ({_wide_dedup("employer")}) d GROUP BY 1
+"""
+
+OCCUPATION_TOTALS_SQL = f"""
+SELECT {_normalized("occupation")} AS occupation_norm, count(*) AS records,
+       count(DISTINCT unique_donor) AS donors, sum(transaction_amt) AS total_amt
+FROM ({_wide_dedup("occupation")}) d GROUP BY 1
+"""
+
+COMMITTEE_TYPE_RECEIPTS_SQL = f"""
+SELECT t.cmte_tp, count(DISTINCT d.cmte_id) AS filers, count(*) AS records, sum(d.transaction_amt) AS total_amt
+FROM ({DEDUP_SQL}) d LEFT JOIN (SELECT DISTINCT cmte_id, cmte_tp FROM committees) t ON d.cmte_id = t.cmte_id
+GROUP BY t.cmte_tp
+"""
+
+CONDUIT_EARMARK_TOTALS_SQL = f"""
+SELECT cmte_id AS conduit_id, other_id AS recipient_id, count(*) AS earmarks,
+       count(DISTINCT unique_donor) AS donors, sum(transaction_amt) AS total_amt
+FROM (SELECT DISTINCT state, cmte_id, other_id, tran_id, transaction_amt, transaction_dt, transaction_pgi,
+             entity_tp, {DONOR_KEY} AS unique_donor
+      FROM contributions WHERE other_id IS NOT NULL) d
+GROUP BY 1, 2
+"""
+
+DUPLICATE_TRANSACTION_PROFILE_SQL = """
+SELECT tran_id, count(*) AS records, count(DISTINCT transaction_amt) AS tx_amounts
+FROM contributions GROUP BY tran_id HAVING count(*) > 1
+ORDER BY records DESC, tran_id ASC NULLS LAST LIMIT 200
+"""
+
+INSPECT_TRANSACTIONS_SQL = """
+SELECT * FROM contributions
+WHERE tran_id IN (SELECT tran_id FROM contributions WHERE tran_id IS NOT NULL GROUP BY tran_id HAVING count(*) > 1
+                  ORDER BY count(*) DESC, tran_id ASC LIMIT 3)
+ORDER BY tran_id
+"""
+
+COMMITTEE_CANDIDATE_PROFILE_SQL = """
+SELECT cand_pcc, count(*) AS records, count(DISTINCT cand_id) AS multiple_cands
+FROM candidates GROUP BY cand_pcc HAVING count(*) = 1
+ORDER BY records DESC, cand_pcc ASC NULLS LAST LIMIT 200
+"""
+
+INSPECT_COMMITTEE_CANDIDATES_SQL = """
+SELECT * FROM candidates
+WHERE cand_pcc IN (SELECT cand_pcc FROM candidates WHERE cand_pcc IS NOT NULL GROUP BY cand_pcc
+                   HAVING count(*) > 1 ORDER BY count(*) DESC, cand_pcc ASC LIMIT 3)
+ORDER BY cand_pcc, cand_id
+"""
+
+FACT_DUPLICATE_CHECK_SQL = f"""
+SELECT tran_id, count(*) AS records FROM ({SENATE_OUT_OF_STATE_FACT_SQL}) f GROUP BY tran_id HAVING count(*) > 1
+"""
+
+FACT_LOOKUP_SQL = f"""
+WITH f AS ({SENATE_OUT_OF_STATE_FACT_SQL})
+SELECT * FROM f WHERE tran_id = (SELECT tran_id FROM f WHERE tran_id IS NOT NULL GROUP BY tran_id
+                                 HAVING count(*) > 1 ORDER BY count(*) DESC, tran_id ASC LIMIT 1)
+"""
+
+TREASURER_FANOUT_AUDIT_SQL = """
+SELECT c.cmte_id, c.records, v.variants, c.treasurers
+FROM (SELECT cmte_id, count(*) AS records, count(DISTINCT tres_nm) AS treasurers FROM committees GROUP BY cmte_id) c
+JOIN (SELECT cmte_id, count(*) AS variants
+      FROM (SELECT DISTINCT cmte_id, cmte_nm, tres_nm, cmte_st FROM committees) d GROUP BY cmte_id) v
+  ON c.cmte_id IS NOT DISTINCT FROM v.cmte_id
+WHERE v.variants > 1
+"""
+
+ORPHAN_FILERS_SQL = """
+SELECT cmte_id, count(*) AS records, sum(transaction_amt) AS total_amt
+FROM contributions
+WHERE cmte_id NOT IN (SELECT cand_id FROM candidates WHERE cand_id IS NOT NULL)
+  AND cmte_id NOT IN (SELECT cmte_id FROM committees WHERE cmte_id IS NOT NULL)
+GROUP BY cmte_id
+"""
+
+FILER_ID_VARIANTS_SQL = """
+SELECT cmte_id AS raw_id, upper(trim(cmte_id)) AS canonical_id, count(*) AS records, sum(transaction_amt) AS total_amt
+FROM contributions
+WHERE cmte_id NOT IN (SELECT cmte_id FROM committees WHERE cmte_id IS NOT NULL)
+  AND upper(trim(cmte_id)) IN (SELECT cmte_id FROM committees WHERE cmte_id IS NOT NULL)
+GROUP BY cmte_id
+"""
+
+REPEATED_ROW_PROFILE_SQL = f"""
+SELECT r.cmte_id, r.records, r.distinct_sub_ids, coalesce(d.dedup_rows, 0) AS dedup_rows,
+       r.records - r.distinct_sub_ids AS exact_repeats, r.distinct_sub_ids - coalesce(d.dedup_rows, 0) AS rereported
+FROM (SELECT cmte_id, count(*) AS records, count(DISTINCT sub_id) AS distinct_sub_ids FROM contributions GROUP BY 1) r
+LEFT JOIN (SELECT cmte_id, count(*) AS dedup_rows FROM ({DEDUP_SQL}) x GROUP BY 1) d
+  ON r.cmte_id IS NOT DISTINCT FROM d.cmte_id
+"""
+
+LATE_LOADED_CONTRIBUTIONS_SQL = """
+SELECT cmte_id, count(*) AS late_rows, sum(transaction_amt) AS late_amount, CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM (SELECT DISTINCT sub_id, cmte_id, tran_id, transaction_dt, transaction_amt, load_ts,
+             date_diff('day', transaction_dt, CAST(timezone('UTC', load_ts) AS DATE)) AS delay
+      FROM contributions WHERE transaction_dt IS NOT NULL) r
+WHERE delay > 90
+GROUP BY cmte_id
+"""
+
+CANDIDATE_KEY_AUDIT_SQL = """
+SELECT c.cand_id, c.records, v.variants, c.pccs
+FROM (SELECT cand_id, count(*) AS records, count(DISTINCT cand_pcc) AS pccs FROM candidates GROUP BY cand_id) c
+JOIN (SELECT cand_id, count(*) AS variants FROM (SELECT DISTINCT * FROM candidates) d GROUP BY cand_id) v
+  ON c.cand_id IS NOT DISTINCT FROM v.cand_id
+WHERE c.records > 1
+"""
+
+CONTRIBUTION_VALIDATION_REPORT_SQL = """
+WITH known AS (SELECT cand_id AS id FROM candidates WHERE cand_id IS NOT NULL
+               UNION SELECT cmte_id FROM committees WHERE cmte_id IS NOT NULL),
+t AS (
+    SELECT c.transaction_amt,
+           c.state IS NULL OR NOT regexp_full_match(c.state, '[A-Z]{2}') AS bad_state,
+           c.transaction_dt IS NULL OR c.transaction_dt < DATE '2019-01-01'
+               OR c.transaction_dt > DATE '2020-12-31' AS bad_date,
+           c.transaction_amt IS NULL AS missing_amount,
+           c.tran_id IS NULL AS missing_tran_id,
+           c.entity_tp IS NULL OR c.entity_tp NOT IN ('IND', 'PAC', 'ORG', 'CAN', 'COM', 'CCM', 'PTY') AS unknown_entity_tp,
+           c.cmte_id NOT IN (SELECT id FROM known) AS unknown_filer
+    FROM contributions c)
+SELECT 'bad_state' AS rule, count(*) FILTER (WHERE bad_state) AS rows,
+       coalesce(sum(transaction_amt) FILTER (WHERE bad_state), 0) AS amount FROM t
+UNION ALL SELECT 'bad_date', count(*) FILTER (WHERE bad_date), coalesce(sum(transaction_amt) FILTER (WHERE bad_date), 0) FROM t
+UNION ALL SELECT 'missing_amount', count(*) FILTER (WHERE missing_amount), 0 FROM t
+UNION ALL SELECT 'missing_tran_id', count(*) FILTER (WHERE missing_tran_id),
+       coalesce(sum(transaction_amt) FILTER (WHERE missing_tran_id), 0) FROM t
+UNION ALL SELECT 'unknown_entity_tp', count(*) FILTER (WHERE unknown_entity_tp),
+       coalesce(sum(transaction_amt) FILTER (WHERE unknown_entity_tp), 0) FROM t
+UNION ALL SELECT 'unknown_filer', count(*) FILTER (WHERE unknown_filer),
+       coalesce(sum(transaction_amt) FILTER (WHERE unknown_filer), 0) FROM t
+"""
+
+
+
+def _null_profile_sql() -> str:
+    from flowlens.sources.schemas import SCHEMAS
+    parts = []
+    for table in ["contributions", "candidates", "committees"]:
+        for f in SCHEMAS[table].fields:
+            blank = f"count(*) FILTER (WHERE {f.name} = '')" if f.dataType.simpleString() == "string" else "0"
+            parts.append(f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS rows, "
+                         f"count(*) FILTER (WHERE {f.name} IS NULL) AS null_count, {blank} AS blank_count "
+                         f"FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+INPUT_NULL_PROFILE_SQL = _null_profile_sql()
+
+SCAN_CONTRIBUTIONS_SQL = "SELECT * FROM contributions"
