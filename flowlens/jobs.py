@@ -8,6 +8,7 @@ as keyword arguments.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from flowlens.operators import sketches
 from flowlens.operators.relational import bounded_count
-from flowlens.plans import audits, dimensions, facts, receipts, reports
-from flowlens.session import ensure_conf
+from flowlens.plans import audits, dimensions, facts, publishing, receipts, reports
+from flowlens.session import ensure_conf, new_work_dir
+from flowlens.sources import bulk_lines, store
 from flowlens.sources.tables import read_input, scan_contributions as _scan
 
 
@@ -347,3 +349,79 @@ def late_loaded_contributions(spark: SparkSession, tables_dir: str, days: int =
 def candidate_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     (cand,) = _read(spark, tables_dir, "candidates")
     return audits.candidate_key_audit(cand)
+
+
+def contribution_validation_report(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Rows and money breaking each format rule.
+
+    Violating rows are first written, tagged with the rules they break, to
+    ``quarantine_dir`` (a fresh folder under the work root by default); the
+    report is computed from that stored copy, which is a small part of the input.
+    """
+    con, cand, cmte = _read(spark, tables_dir, "contributions", "candidates", "committees")
+    known = audits.known_filer_ids(cand, cmte)
+    if bounded_count(cand) is not None and bounded_count(cmte) is not None:
+        known = F.broadcast(known)
+    quarantine_dir = quarantine_dir or new_work_dir(spark, "quarantine")
+    tagged = audits.tag_violations(con, known)
+    tagged.where(F.size("rules") > 0).write.mode("errorifexists").parquet(quarantine_dir)
+    return audits.validation_report(spark, spark.read.parquet(quarantine_dir))
+
+
+# ---- bulk-file loads and published tables -----------------------------------------------
+
+def line_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (lines,) = _read(spark, tables_dir, "contribution_lines")
+    return bulk_lines.line_quality(bulk_lines.classify_lines(lines))
+
+
+def load_contribution_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse the raw lines; store the typed records and, beside them, the rejected lines with a reason.
+
+    Both tables are published together under ``out_dir`` (a fresh folder under
+    the work root by default); the stored records are returned.
+    """
+    (lines,) = _read(spark, tables_dir, "contribution_lines")
+    out_dir = out_dir or new_work_dir(spark, "contribution_lines")
+    classified = bulk_lines.classify_lines(lines)
+    store.publish(spark, out_dir, [
+        ("records", lambda _: bulk_lines.parsed_records(classified)),
+        ("rejected_lines", lambda _: bulk_lines.rejected_lines(classified)),
+    ])
+    return store.read_current(spark, out_dir, "records")
+
+
+def upsert_contribution_lines(spark: SparkSession, tables_dir: str, batch_ts: dt.datetime | None = None,
+                              out_dir: str | None = None) -> DataFrame:
+    """Merge the parsed batch into contributions by record id and publish the new table version.
+
+    ``batch_ts`` is the load time given to merged records; by default the
+    latest load time already in contributions.
+    """
+    con, lines = _read(spark, tables_dir, "contributions", "contribution_lines")
+    out_dir = out_dir or new_work_dir(spark, "contributions")
+    batch = bulk_lines.latest_per_record(bulk_lines.parsed_records(bulk_lines.classify_lines(lines)))
+    ts = (F.lit(batch_ts.isoformat(sep=" ")).cast("timestamp") if batch_ts is not None
+          else F.lit(con.agg(F.max("load_ts")).first()[0]).cast("timestamp"))
+    store.publish(spark, out_dir, [("contributions", lambda _: bulk_lines.merge_records(con, batch, ts))])
+    return store.read_current(spark, out_dir, "contributions")
+
+
+def publish_dashboard_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                             offices: Sequence[str] | None = ("S",)) -> DataFrame:
+    """Store the fact and both grouped tables derived from it; one row per stored table."""
+    con, cand = _read(spark, tables_dir, "contributions", "candidates")
+    out_dir = out_dir or new_work_dir(spark, "dashboard")
+    return publishing.publish_dashboard_tables(spark, con, cand, out_dir, offices)
+
+
+def incremental_fact_refresh(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None,
+                             state_dir: str | None = None) -> DataFrame:
+    """Bring the stored Senate fact under ``state_dir`` up to the rows loaded by ``as_of``.
+
+    With a fresh ``state_dir`` (the default) this is a full build; with the
+    folder of an earlier refresh only the rows loaded since are processed.
+    """
+    con, cand = _read(spark, tables_dir, "contributions", "candidates")
+    state_dir = state_dir or new_work_dir(spark, "fact_refresh")
+    return publishing.refresh_fact(spark, con, cand, state_dir, as_of, ("S",))

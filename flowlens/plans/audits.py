@@ -182,7 +182,7 @@ def tag_violations(con: DataFrame, known_ids: DataFrame) -> DataFrame:
         "unknown_filer": F.col("__known").isNull(),
     }
     rules = F.filter(F.array(*[F.when(checks[r], F.lit(r)) for r in VALIDATION_RULES]), lambda x: x.isNotNull())
-    return j.drop("__known").withColumn("rules", rules)
+    return j.withColumn("rules", rules).drop("__known")
 
 
 def validation_report(spark: SparkSession, violations: DataFrame) -> DataFrame:

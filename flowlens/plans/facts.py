@@ -80,9 +80,22 @@ def matched_contributions(con: DataFrame, cand: DataFrame, offices: Sequence[str
     shared by several candidates from the committee match.
     """
     dims = dims or filer_dims(cand, offices, wide, exclusive)
+    return match_records(relevant_records(con, dims, extra), dims)
+
+
+def relevant_records(con: DataFrame, dims: FilerDims, extra: Sequence[str] = ()) -> DataFrame:
+    """Deduplicated records of the filers that can match a candidate (semi-join before the shuffle)."""
     ids = dims.filer_ids
     relevant = con.join(ids, con["cmte_id"] == ids["filer_key"], "left_semi")
-    rows = dedup_contributions(relevant, extra)
+    return dedup_contributions(relevant, extra)
+
+
+def match_records(rows: DataFrame, dims: FilerDims) -> DataFrame:
+    """Deduplicated records with the filer matched to candidates; unmatched records dropped.
+
+    Matching is per record, so the matched rows of a union of record sets are
+    the union of their matched rows (the incremental refresh relies on this).
+    """
     joined = fallback_lookup(
         rows, "cmte_id", [(dims.direct, "cand_id", "d_"), (dims.bridge, "cand_pcc", "b_")],
         [("filer_state", "state"), ("candidate_id", "cand_id"), ("candidate", "cand_name"),
@@ -97,6 +110,11 @@ def out_of_state_rows(con: DataFrame, cand: DataFrame, offices: Sequence[str] |
     """The fact rows without the whole-table measures: matched rows whose donor state differs
     (case-sensitively) from the candidate's, with the donor-type buckets."""
     m = matched_contributions(con, cand, offices, wide, exclusive, extra, dims)
+    return out_of_state_of_matched(m, wide, extra)
+
+
+def out_of_state_of_matched(m: DataFrame, wide: bool = True, extra: Sequence[str] = ()) -> DataFrame:
+    """Matched records whose donor state is non-NULL and differs from the candidate's, as fact rows."""
     kept = m.where(F.col("state").isNotNull() & (F.col("state") != F.col("filer_state")))
     cols = [c for c in ROW_COLUMNS if wide or c not in ("candidate_id", "office")]
     out = kept.select(
