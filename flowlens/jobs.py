@@ -14,11 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.functions.expressions import BUCKET_COLUMNS
 from flowlens.operators import sketches
 from flowlens.operators.relational import bounded_count
 from flowlens.plans import audits, dimensions, facts, publishing, receipts, reports
 from flowlens.session import ensure_conf, new_work_dir
 from flowlens.sources import bulk_lines, store
+from flowlens.streaming import pipelines as streams
+from flowlens.streaming.sinks import contribution_stream
 from flowlens.sources.tables import read_input, scan_contributions as _scan
 
 
@@ -425,3 +428,72 @@ def incremental_fact_refresh(spark: SparkSession, tables_dir: str, as_of: dt.dat
     con, cand = _read(spark, tables_dir, "contributions", "candidates")
     state_dir = state_dir or new_work_dir(spark, "fact_refresh")
     return publishing.refresh_fact(spark, con, cand, state_dir, as_of, ("S",))
+
+
+# ---- streaming ------------------------------------------------------------------------------
+# Each job reads contributions as a stream of Parquet files: ``landing_dir`` when given (a folder
+# that receives new files), else the contributions file of ``tables_dir``.  It processes all
+# available input, then returns the maintained table.  Output and checkpoints live under
+# ``work_dir`` (a fresh folder by default); rerunning with the same ``work_dir`` resumes.
+
+def _stream(spark: SparkSession, tables_dir: str, landing_dir: str | None) -> DataFrame:
+    ensure_conf(spark)
+    if landing_dir:
+        return contribution_stream(spark, landing_dir)
+    return contribution_stream(spark, tables_dir.rstrip("/"), "contributions.parquet")
+
+
+def streaming_dedup_contributions(spark: SparkSession, tables_dir: str, landing_dir: str | None = None,
+                                  work_dir: str | None = None) -> DataFrame:
+    work_dir = work_dir or new_work_dir(spark, "stream")
+    return streams.run_append(spark, streams.dedup_stream(_stream(spark, tables_dir, landing_dir)),
+                              work_dir, "dedup_contributions")
+
+
+def streaming_late_rows(spark: SparkSession, tables_dir: str, landing_dir: str | None = None,
+                        work_dir: str | None = None, days: int = 90) -> DataFrame:
+    work_dir = work_dir or new_work_dir(spark, "stream")
+    return streams.run_append(spark, streams.late_rows_stream(_stream(spark, tables_dir, landing_dir), days),
+                              work_dir, "late_rows")
+
+
+def streaming_daily_receipts(spark: SparkSession, tables_dir: str, landing_dir: str | None = None,
+                             work_dir: str | None = None, days: int = 90) -> DataFrame:
+    """On-time daily receipts per filer; the late rows go to the side output ``late_rows``."""
+    work_dir = work_dir or new_work_dir(spark, "stream")
+    src = _stream(spark, tables_dir, landing_dir)
+    streams.run_append(spark, streams.late_rows_stream(src, days), work_dir, "late_rows")
+    return streams.run_update(spark, streams.daily_receipts_stream(src, days), work_dir, "daily_receipts",
+                              ["cmte_id", "transaction_dt"], ["records", "total_amt"])
+
+
+def streaming_out_of_state_rows(spark: SparkSession, tables_dir: str, landing_dir: str | None = None,
+                                work_dir: str | None = None) -> DataFrame:
+    (cand,) = _read(spark, tables_dir, "candidates")
+    work_dir = work_dir or new_work_dir(spark, "stream")
+    return streams.run_append(spark, streams.out_of_state_stream(_stream(spark, tables_dir, landing_dir), cand),
+                              work_dir, "out_of_state_rows")
+
+
+def streaming_candidate_totals(spark: SparkSession, tables_dir: str, landing_dir: str | None = None,
+                               work_dir: str | None = None) -> DataFrame:
+    (cand,) = _read(spark, tables_dir, "candidates")
+    work_dir = work_dir or new_work_dir(spark, "stream")
+    rows = streams.out_of_state_stream(_stream(spark, tables_dir, landing_dir), cand)
+    keys = reports.CANDIDATE_KEYS
+    sums = streams.run_update(spark, streams.candidate_sums_stream(rows), work_dir, "candidate_sums", keys,
+                              ["contributions", *BUCKET_COLUMNS])
+    donors = streams.run_update(spark, streams.candidate_donors_stream(rows), work_dir, "candidate_donors",
+                                keys, ["donors"])
+    return streams.candidate_totals_view(sums, donors)
+
+
+def streaming_duplicate_alerts(spark: SparkSession, tables_dir: str, landing_dir: str | None = None,
+                               work_dir: str | None = None) -> DataFrame:
+    work_dir = work_dir or new_work_dir(spark, "stream")
+    src = _stream(spark, tables_dir, landing_dir)
+    counts = streams.run_update(spark, streams.load_time_counts_stream(src), work_dir, "load_time_counts",
+                                ["tran_id", "load_ts"], ["n"])
+    amounts = streams.run_update(spark, streams.distinct_amounts_stream(src), work_dir, "distinct_amounts",
+                                 ["tran_id"], ["tx_amounts"])
+    return streams.duplicate_alerts_view(counts, amounts)
