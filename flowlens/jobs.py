@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.expressions import BUCKET_COLUMNS
 from flowlens.operators import sketches
 from flowlens.operators.relational import bounded_count
-from flowlens.plans import audits, dimensions, facts, publishing, receipts, reports
+from flowlens.plans import audits, dimensions, facts, identity, publishing, receipts, reports
 from flowlens.session import ensure_conf, new_work_dir
 from flowlens.sources import bulk_lines, store
 from flowlens.streaming import pipelines as streams
@@ -497,3 +497,15 @@ def streaming_duplicate_alerts(spark: SparkSession, tables_dir: str, landing_dir
     amounts = streams.run_update(spark, streams.distinct_amounts_stream(src), work_dir, "distinct_amounts",
                                  ["tran_id"], ["tx_amounts"])
     return streams.duplicate_alerts_view(counts, amounts)
+
+
+# ---- entity resolution ----------------------------------------------------------------------
+
+def committee_candidate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cand, cmte = _read(spark, tables_dir, "candidates", "committees")
+    return identity.committee_candidate_components(cand, cmte)
+
+
+def donor_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (con,) = _read(spark, tables_dir, "contributions")
+    return identity.donor_identity_clusters(con)
