@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.expressions import BUCKET_COLUMNS
 from flowlens.operators import sketches
 from flowlens.operators.relational import bounded_count
-from flowlens.plans import audits, dimensions, facts, identity, publishing, receipts, reports
+from flowlens.plans import audits, dimensions, facts, identity, models, publishing, receipts, reports
 from flowlens.session import ensure_conf, new_work_dir
 from flowlens.sources import bulk_lines, store
 from flowlens.streaming import pipelines as streams
@@ -509,3 +509,23 @@ def committee_candidate_components(spark: SparkSession, tables_dir: str) -> Data
 def donor_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     (con,) = _read(spark, tables_dir, "contributions")
     return identity.donor_identity_clusters(con)
+
+
+# ---- learned and statistical jobs -----------------------------------------------------------
+
+def entity_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train a donor-type classifier on the coded records; predict the blank or unknown codes."""
+    (con,) = _read(spark, tables_dir, "contributions")
+    return models.fill_entity_types(models.train_entity_type_model(con), con)
+
+
+def amount_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.amount_anomaly_scores(_ded(spark, tables_dir))
+
+
+def receipts_forecast(spark: SparkSession, tables_dir: str, end_date: str = "2020-12-31",
+                      offices: Sequence[str] | None = ("S",), fit_days: int = models.FIT_DAYS,
+                      horizon: int = models.HORIZON_DAYS) -> DataFrame:
+    """Daily out-of-state receipts per candidate projected ``horizon`` days past ``end_date``."""
+    rows = _rows(spark, tables_dir, offices, extra=["transaction_dt"])
+    return models.receipts_forecast(rows, reports.CANDIDATE_KEYS, end_date, fit_days, horizon)
