@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.expressions import BUCKET_COLUMNS, entity_bucket_columns, filer_type
 from flowlens.operators.relational import attach_group_measures, bounded_count, fallback_lookup, sized_broadcast
+from flowlens.session import work_root
 from flowlens.plans.dimensions import (DEFAULT_OFFICES, candidate_dim, committee_candidate_bridge,
                                        committee_dim, dedup_contributions, filer_transactions,
                                        shared_committees)
@@ -149,7 +150,10 @@ def add_fact_measures(rows: DataFrame, filer_bound: int | None = None) -> DataFr
 
 def _fact(con: DataFrame, cand: DataFrame, offices, wide: bool, exclusive: bool, extra: Sequence[str] = ()) -> DataFrame:
     dims = filer_dims(cand, offices, wide, exclusive)
-    rows = out_of_state_rows(con, cand, offices, wide, exclusive, extra, dims)
+    # The rows feed the row output and all three measures; storing them once in the shared
+    # checkpoint folder saves two scans and deduplications of the contributions and cuts lineage.
+    work_root(con.sparkSession)
+    rows = out_of_state_rows(con, cand, offices, wide, exclusive, extra, dims).checkpoint()
     cols = (FACT_COLUMNS if wide else SENATE_FACT_COLUMNS) + list(extra)
     return add_fact_measures(rows, dims.bound).select(*cols)
 
