@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -386,11 +387,16 @@ def load_contribution_lines(spark: SparkSession, tables_dir: str, out_dir: str |
     """
     (lines,) = _read(spark, tables_dir, "contribution_lines")
     out_dir = out_dir or new_work_dir(spark, "contribution_lines")
-    classified = bulk_lines.classify_lines(lines)
-    store.publish(spark, out_dir, [
-        ("records", lambda _: bulk_lines.parsed_records(classified)),
-        ("rejected_lines", lambda _: bulk_lines.rejected_lines(classified)),
-    ])
+    # Both outputs read one parse of the lines; the persisted copy also keeps the optimizer from
+    # pushing the validity test below the parse, where it would split each line once per field test.
+    classified = bulk_lines.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.publish(spark, out_dir, [
+            ("records", lambda _: bulk_lines.parsed_records(classified)),
+            ("rejected_lines", lambda _: bulk_lines.rejected_lines(classified)),
+        ])
+    finally:
+        classified.unpersist()
     return store.read_current(spark, out_dir, "records")
 
 
@@ -403,10 +409,14 @@ def upsert_contribution_lines(spark: SparkSession, tables_dir: str, batch_ts: dt
     """
     con, lines = _read(spark, tables_dir, "contributions", "contribution_lines")
     out_dir = out_dir or new_work_dir(spark, "contributions")
-    batch = bulk_lines.latest_per_record(bulk_lines.parsed_records(bulk_lines.classify_lines(lines)))
+    classified = bulk_lines.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    batch = bulk_lines.latest_per_record(bulk_lines.parsed_records(classified))
     ts = (F.lit(batch_ts.isoformat(sep=" ")).cast("timestamp") if batch_ts is not None
           else F.lit(con.agg(F.max("load_ts")).first()[0]).cast("timestamp"))
-    store.publish(spark, out_dir, [("contributions", lambda _: bulk_lines.merge_records(con, batch, ts))])
+    try:
+        store.publish(spark, out_dir, [("contributions", lambda _: bulk_lines.merge_records(con, batch, ts))])
+    finally:
+        classified.unpersist()
     return store.read_current(spark, out_dir, "contributions")
 
 
