@@ -521,6 +521,17 @@ def donor_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity.donor_identity_clusters(con)
 
 
+def resolved_donor_counts_by_candidate(spark: SparkSession, tables_dir: str,
+                                       offices: Sequence[str] | None = ("S",)) -> DataFrame:
+    """Out-of-state donors per candidate group counted two ways: by the exact donor key, and by
+    resolved identity (records linked by normalized name with ZIP area or employer)."""
+    con, cand = _read(spark, tables_dir, "contributions", "candidates")
+    clusters = identity.donor_identity_clusters(con)
+    rows = facts.out_of_state_rows(con, cand, offices, wide=True,
+                                   extra=["transaction_dt", "transaction_pgi", "entity_tp"])
+    return identity.resolved_donor_counts(rows, identity.record_clusters(con, clusters), reports.CANDIDATE_KEYS)
+
+
 # ---- learned and statistical jobs -----------------------------------------------------------
 
 def entity_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.expressions import zip5
+from flowlens.functions.expressions import donor_key, zip5
 from flowlens.operators.graph import component_sizes, connected_components
+from flowlens.plans.dimensions import DEDUP_KEY
 
 # Employer values that say nothing about who the donor works for.
 NON_EMPLOYERS = ["RETIRED", "NOT EMPLOYED", "SELF-EMPLOYED", "SELF", "NONE", "N/A",
@@ -62,3 +63,36 @@ def donor_identity_clusters(con: DataFrame) -> DataFrame:
     comp = component_sizes(connected_components(records.select(F.col("sub_id").alias("id")), edges))
     return comp.select(F.col("id").alias("sub_id"), F.col("component").alias("cluster_id"),
                        F.col("component_size").cast("long").alias("cluster_size"))
+
+
+def record_clusters(con: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Each deduplicated record (the eight values) with the smallest identity cluster of its copies.
+
+    Re-reported copies of one record carry the same name, ZIP code and employer,
+    so they fall in one cluster; taking the minimum makes the mapping a function.
+    """
+    keyed = con.select(*[c for c in DEDUP_KEY if c != "unique_donor"], donor_key().alias("unique_donor"), "sub_id")
+    j = keyed.join(clusters.select("sub_id", "cluster_id"), "sub_id")
+    return j.groupBy(*DEDUP_KEY).agg(F.min("cluster_id").alias("cluster_id"))
+
+
+def resolved_donor_counts(rows: DataFrame, record_cluster: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group of fact rows: records, donors by the exact donor key, and donors by identity cluster.
+
+    ``rows`` carry the eight dedup values (fact rows built with them as extra
+    columns); they are matched to ``record_cluster`` with NULLs equal.  The
+    exact key is NULL when any of its parts is, so such donors are not counted
+    by it at all; every record has a cluster, so resolved counts include them
+    while merging spelling variants of one person.
+    """
+    rc = record_cluster.select(*[F.col(c).alias("__" + c) for c in DEDUP_KEY], "cluster_id")
+    fact_cols = {"state": "donor_state", "cmte_id": "filer_id"}
+    cond = None
+    for c in DEDUP_KEY:
+        e = F.col(fact_cols.get(c, c)).eqNullSafe(F.col("__" + c))
+        cond = e if cond is None else cond & e
+    j = rows.join(rc, cond, "left")
+    return j.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("unique_donor").alias("donors"),
+        F.count_distinct("cluster_id").alias("resolved_donors"))
