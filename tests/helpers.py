@@ -59,3 +59,16 @@ def assert_same_rows(actual, expected, ordered=False, context=""):
 
 def spark_rows(df):
     return [tuple(r) for r in df.collect()]
+
+
+def statement(const: str) -> str:
+    """The SQL constant ``const`` from the statement module beside the job that it checks."""
+    from flowlens.plans import (audits_sql, dimensions_sql, facts_sql, identity_sql, publishing_sql,
+                                receipts_sql, reports_sql)
+    from flowlens.sources import bulk_lines_sql
+    from flowlens.streaming import pipelines_sql
+    for m in (dimensions_sql, facts_sql, reports_sql, receipts_sql, audits_sql, publishing_sql, identity_sql,
+              bulk_lines_sql, pipelines_sql):
+        if hasattr(m, const):
+            return getattr(m, const)
+    raise KeyError(const)
