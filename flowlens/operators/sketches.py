@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowlens.session import work_root
+
 # percentile_approx accuracy: rank error at most n / ACCURACY.
 QUANTILE_ACCURACY = 10_000
 DECILES = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
@@ -32,12 +34,14 @@ def approx_quantiles(df: DataFrame, key: str, value: str, probs: Sequence[float]
 def heavy_hitters(df: DataFrame, key: str, phi: float = 0.01) -> DataFrame:
     """Keys holding at least ``phi`` of all rows, with their row counts.
 
-    One scan: partial counts per key are combined before the shuffle (the
-    aggregation buffer is one counter per key present in a task), and the total
-    is summed from the per-key counts, so the counts are exact.
+    One scan of the rows: partial counts per key are combined before the
+    shuffle (the aggregation buffer is one counter per key present in a task),
+    the per-key counts are checkpointed, and the total is summed from that
+    stored copy, so the counts are exact and the input is read once.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows_est"))
-    total = counts.select(F.sum("rows_est")).scalar()
+    work_root(df.sparkSession)
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows_est")).checkpoint()
+    total = counts.select(F.sum("rows_est")).first()[0] or 0
     return counts.where(F.col("rows_est") >= F.lit(phi) * total)
 
 
