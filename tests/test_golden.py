@@ -291,3 +291,18 @@ def test_fact_plan_broadcasts_dimensions_and_prunes_scan(spark, sf001):
     plan = board._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "memo_text" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_senate_fact_is_not_a_projection_of_the_wide_fact(spark):
+    # two candidate ids with one name and state under one committee
+    con, cand = _senate(spark, [contribution("x1", "C9", "NY", "a", "E", "IND", 10, 1)],
+                        [candidate("K1", "Same", "S", "GA", "GA", "C9"), candidate("K5", "Same", "S", "GA", "GA", "C9")])
+    assert facts.senate_out_of_state_fact(con, cand).count() == 1
+    assert facts.out_of_state_fact(con, cand).count() == 2
+
+
+def test_filer_resolution_without_treasurer_does_not_double(golden):
+    con, cand, cmte = golden
+    rows = facts.transaction_filers(con, cand, cmte, with_treasurer=False).collect()
+    assert len(rows) == 9
+    assert [r.tran_id for r in rows].count("t8") == 1
