@@ -52,14 +52,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
         seen = e.join(labels.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(
             F.min("label").alias("nb"))
         step = (labels.join(seen, labels["id"] == seen["dst"], "left")
-                .select("id", F.least("label", F.coalesce("nb", "label")).alias("label")))
+                .select("id", F.col("label").alias("__old"),
+                        F.least("label", F.coalesce("nb", "label")).alias("label")))
         jump = step.select(F.col("id").alias("__via"), F.col("label").alias("__up"))
         new = (step.join(jump, step["label"] == jump["__via"], "left")
-               .select("id", F.least("label", F.coalesce("__up", "label")).alias("label"))
+               .select("id", "__old", F.least("label", F.coalesce("__up", "label")).alias("label"))
                .checkpoint())
-        old = labels.withColumnRenamed("label", "__old")
-        changed = new.join(old, "id").where(F.col("label") != F.col("__old")).limit(1).count()
-        labels = new
+        # the previous label travels with each row, so the check reads the stored round only
+        changed = new.where(F.col("label") != F.col("__old")).limit(1).count()
+        labels = new.select("id", "label")
         if changed == 0:
             return labels.select("id", F.col("label").alias("component"))
     raise NotConverged(f"labels still changing after {max_rounds} rounds")
