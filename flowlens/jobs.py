@@ -516,6 +516,13 @@ def committee_candidate_components(spark: SparkSession, tables_dir: str) -> Data
     return identity.committee_candidate_components(cand, cmte)
 
 
+def committee_family_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated receipts rolled up per family of linked candidate and committee ids."""
+    con, cand, cmte = _read(spark, tables_dir, "contributions", "candidates", "committees")
+    return identity.committee_family_receipts(identity.committee_candidate_components(cand, cmte),
+                                              dimensions.dedup_contributions(con))
+
+
 def donor_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     (con,) = _read(spark, tables_dir, "contributions")
     return identity.donor_identity_clusters(con)

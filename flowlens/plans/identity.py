@@ -96,3 +96,21 @@ def resolved_donor_counts(rows: DataFrame, record_cluster: DataFrame, keys: list
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("unique_donor").alias("donors"),
         F.count_distinct("cluster_id").alias("resolved_donors"))
+
+
+def committee_family_receipts(components: DataFrame, ded: DataFrame) -> DataFrame:
+    """Per family of linked candidate and committee ids: its size, its candidates, how many of its
+    ids filed receipts, and their deduplicated records and money.
+
+    Receipts are first totalled per filer (a partial aggregate, one row per filer id), so the
+    join to the families is between two tables of one row per id.
+    """
+    per_filer = ded.groupBy("cmte_id").agg(F.count(F.lit(1)).alias("records"),
+                                           F.sum("transaction_amt").alias("amount"))
+    j = components.join(per_filer, components["node_id"] == per_filer["cmte_id"], "left")
+    return j.groupBy("component_id").agg(
+        F.max("component_size").alias("component_size"),
+        F.max("candidates_in_component").alias("candidates_in_component"),
+        F.count("cmte_id").alias("filers_with_receipts"),
+        F.coalesce(F.sum("records"), F.lit(0)).cast("long").alias("records"),
+        F.sum("amount").alias("amount"))

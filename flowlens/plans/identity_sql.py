@@ -6,6 +6,8 @@ same name returns; the tests run both and compare the results.
 
 from __future__ import annotations
 
+from flowlens.plans.dimensions_sql import DEDUP_SQL
+
 
 # ---- connected components (reachability by a recursive query; fine for test-sized tables) --
 
@@ -47,3 +49,14 @@ reach(id, c) AS (SELECT sub_id, sub_id FROM r UNION SELECT reach.id, e.b FROM re
 comp AS (SELECT id, min(c) AS cluster_id FROM reach GROUP BY id)
 SELECT id AS sub_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM comp
 """
+
+COMMITTEE_FAMILY_RECEIPTS_SQL = f"""
+WITH comp AS ({COMMITTEE_CANDIDATE_COMPONENTS_SQL}),
+per AS (SELECT cmte_id, count(*) AS records, sum(transaction_amt) AS amount FROM ({DEDUP_SQL}) d GROUP BY cmte_id)
+SELECT comp.component_id, max(comp.component_size) AS component_size,
+       max(comp.candidates_in_component) AS candidates_in_component,
+       count(per.cmte_id) AS filers_with_receipts, coalesce(sum(per.records), 0) AS records,
+       sum(per.amount) AS amount
+FROM comp LEFT JOIN per ON comp.node_id = per.cmte_id
+GROUP BY comp.component_id
+"""
