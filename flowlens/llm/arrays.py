@@ -16,6 +16,9 @@ _MIX_A, _MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 BLANK = np.zeros(256, bool)
 BLANK[[0x20, *range(0x09, 0x0E)]] = True
 
+#: Every ASCII character that is neither a letter nor a digit.
+SIGNS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -47,9 +50,9 @@ def byte_rows(column: pa.Array) -> Iterator[np.ndarray]:
         yield data[ends[k]:ends[k + 1]]
 
 
-def words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and hashes of the words between ASCII white space."""
-    blank = BLANK[data]
+def words(data: np.ndarray, between: np.ndarray = BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of the words between the bytes marked in ``between``, by default ASCII white space."""
+    blank = between[data]
     edges = np.flatnonzero(np.diff(np.concatenate(([True], blank, [True]))))
     starts, ends = edges[0::2], edges[1::2]
     if not len(starts):
