@@ -71,6 +71,8 @@ class Seeds:
 
     def candidates(self, text: np.ndarray, coverage: float) -> Iterator[int]:
         """Items whose seeds in ``text`` could cover enough of them."""
+        if not len(self.keys):
+            return
         found = [np.unique(window_hashes(text, size)) for size in (*self.short, self.size)]
         found = np.concatenate([f[self.keys[np.minimum(np.searchsorted(self.keys, f), len(self.keys) - 1)] == f] for f in found])
         if not len(found):
@@ -103,15 +105,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = C
     found = spark.createDataFrame([], schema)
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        seeds = Seeds([tuple(r) for r in own], seed)
-        if len(seeds.keys):
-            found = found.union(texts.mapInArrow(_matches(spark.sparkContext.broadcast(seeds), coverage), schema))
+        if own:
+            shared = spark.sparkContext.broadcast([tuple(r) for r in own])
+            found = found.union(texts.mapInArrow(_matches(shared, coverage, seed), schema))
     return found.withColumn("coverage", F.col("n_matched") / F.col("n_words"))
 
 
-def _matches(shared, coverage: float):
+def _matches(shared, coverage: float, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = shared.value
+        seeds = Seeds(shared.value, seed)
         for batch in batches:
             rows = []
             for doc_id, data in zip(batch.column("doc_id"), byte_rows(pc.utf8_lower(batch.column("text")))):

@@ -21,7 +21,7 @@ from flowlens.llm.anchors import by_document, shared_runs
 from flowlens.llm.arrays import byte_rows, covered, runs, window_hashes, words
 
 LENGTH = 50
-GRAM = 5
+GRAM = 12
 
 
 def _word_hashes(data: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ from flowlens.llm.arrays import byte_rows, covered, grouped, list_rows, runs, wi
 from flowlens.llm.tables import stored
 
 LENGTH = 100
-GRAM = 16
+GRAM = 36
 #: Pieces under one anchor that a single suffix array takes; beyond it their strings are matched by hash.
 MOST_PIECES = 20_000
 
