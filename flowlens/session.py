@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -43,24 +42,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/flowlens/{purpose}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path``, or None for remote file systems."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in path:
-        return None
-    return path
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made with ``new_work_dir``, or a part of it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
 
 
 def ensure_conf(spark: SparkSession) -> None:
     for key, value in RECOMMENDED_CONF.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-
-
-def exists_local(path: str) -> bool:
-    p = local_path(path)
-    return p is not None and os.path.exists(p)
