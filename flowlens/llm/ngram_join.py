@@ -150,7 +150,7 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80, tile_rows:
     in_band = rows.select("doc_id", F.explode("bands").alias("band")).withColumn(
         "hub", F.min("doc_id").over(Window.partitionBy("band")))
     near = in_band.where("hub != doc_id").select(F.col("hub").alias("src"), F.col("doc_id").alias("dst")).distinct()
-    blocks = connected_components(rows.select(F.col("doc_id").alias("id")).limit(0), near)
+    blocks = connected_components(None, near)
 
     cuts = blocks.groupBy("component").agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("cuts"))
     own = F.pmod(F.xxhash64("id"), F.col("cuts"))
@@ -163,7 +163,7 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80, tile_rows:
              .select("doc_id", F.explode("tiles").alias("tile"), "grams")
              .repartition("tile").sortWithinPartitions("tile")
              .mapInArrow(_links(percent), "src long, dst long"))
-    components = connected_components(rows.select(F.col("doc_id").alias("id")).limit(0), links)
+    components = connected_components(None, links)
 
     named = classes.join(components.withColumnRenamed("id", "first_id"), "first_id", "left").select(
         *same_set, F.coalesce("component", "first_id").alias("component_id"))

@@ -134,8 +134,7 @@ def vector_components(vectors: DataFrame, least_cosine: float = 0.98, sample: in
     counted = stored(tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(
         _products(least_cosine), "vec_id long, links long, least_id long"), "vector-links")
     links = counted.groupBy("vec_id").agg(F.sum("links").alias("links"))
-    components = connected_components(counted.select(F.col("vec_id").alias("id")).limit(0),
-                                      counted.where("vec_id != least_id").select(F.col("least_id").alias("src"), F.col("vec_id").alias("dst")))
+    components = connected_components(None, counted.where("vec_id != least_id").select(F.col("least_id").alias("src"), F.col("vec_id").alias("dst")))
     named = (classes.join(links.withColumnRenamed("vec_id", "first_id"), "first_id")
              .join(components.withColumnRenamed("id", "first_id"), "first_id", "left")
              .select(*alike, (F.col("links") + F.col("weight") - 1).alias("n_links"), F.coalesce("component", "first_id").alias("component_id")))
