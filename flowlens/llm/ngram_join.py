@@ -158,7 +158,8 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80, tile_rows:
         F.col("id").alias("doc_id"),
         F.transform(F.sequence(F.lit(0), F.col("cuts") - 1), lambda other: F.xxhash64(
             "component", F.least(own, other.cast("long")), F.greatest(own, other.cast("long")))).alias("tiles"))
-    links = (texts.join(tiles, "doc_id")
+    # the list of documents to compare grows with the corpus, so it is never broadcast
+    links = (texts.join(tiles.hint("merge"), "doc_id")
              .mapInArrow(_with_shingles(n), "doc_id long, tiles array<long>, grams array<long>")
              .select("doc_id", F.explode("tiles").alias("tile"), "grams")
              .repartition("tile").sortWithinPartitions("tile")
