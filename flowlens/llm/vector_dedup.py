@@ -1,6 +1,6 @@
 """Near-duplicate vectors by spherical k-means cells and blocked cosine products.
 
-Centres are fitted per label on a bounded sample.  Every vector is assigned to its nearest
+Centres are fitted per label and length on a bounded sample.  Every vector is assigned to its nearest
 centre's cell, and visits the cells whose centres are hardly further away, as a partner may have
 fallen on their side of the border.  Products are taken within cells only.  By the triangle
 inequality a margin of twice the largest linked angle finds every link; in many dimensions far
@@ -46,13 +46,13 @@ def centres(vectors: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
     return found
 
 
-def _cells(found: dict[int, np.ndarray], margin: float):
+def _cells(found: dict[tuple[int, int], np.ndarray], margin: float):
     """Own cell first, then the cells that may hold partners."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels, cells = batch.column("label").to_numpy(), []
             for label, vector in zip(labels, list_rows(batch.column("vector"))):
-                middle = found.get(label)
+                middle = found.get((label, len(vector)))
                 if middle is None or len(middle) == 1:
                     cells.append([0])
                     continue
@@ -107,14 +107,13 @@ def vector_components(vectors: DataFrame, least_cosine: float = 0.98, sample: in
                       .select("vec_id", "label", "weight", "vector"), "vectors")
 
     total = distinct.count()
-    chosen: dict[int, list] = {}
+    chosen: dict[tuple[int, int], list] = {}
     for label, vector in distinct.orderBy(F.xxhash64("vec_id")).limit(sample).select("label", "vector").toLocalIterator():
-        chosen.setdefault(label, []).append(vector)
+        chosen.setdefault((label, len(vector)), []).append(vector)
     found = {}
-    for label, own in chosen.items():
-        length = max(map(len, own))
-        own = unit(np.array([v for v in own if len(v) == length]))
-        found[label] = centres(own, max(1, min(len(own) // 8, round(total * len(own) / min(sample, total) / cell_rows))))
+    for kind, own in chosen.items():
+        own = unit(np.array(own))
+        found[kind] = centres(own, max(1, min(len(own) // 8, round(total * len(own) / min(sample, total) / cell_rows))))
 
     placed = distinct.mapInArrow(_cells(found, margin * math.acos(least_cosine) + 1e-6), "vec_id long, label long, weight long, vector array<double>, cells array<int>")
     placed = placed.select("*", F.posexplode("cells").alias("visit", "cell")).drop("cells").withColumn("length", F.size("vector"))
