@@ -106,8 +106,8 @@ def individual_donor_leaderboard(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def candidate_totals(spark: SparkSession, tables_dir: str, offices: Sequence[str] | None = ("S",),
-                     donations: str = "sum") -> DataFrame:
-    return reports.candidate_totals(_rows(spark, tables_dir, offices), donations)
+                     donations_mode: str = "sum") -> DataFrame:
+    return reports.candidate_totals(_rows(spark, tables_dir, offices), donations_mode)
 
 
 def candidate_donor_state_totals(spark: SparkSession, tables_dir: str,
@@ -345,9 +345,9 @@ def repeated_row_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.repeated_row_profile(con)
 
 
-def late_loaded_contributions(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
+def late_loaded_contributions(spark: SparkSession, tables_dir: str, d: int = 90) -> DataFrame:
     (con,) = _read(spark, tables_dir, "contributions")
-    return audits.late_loaded_contributions(con, days)
+    return audits.late_loaded_contributions(con, d)
 
 
 def candidate_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -442,7 +442,7 @@ def incremental_fact_refresh(spark: SparkSession, tables_dir: str, as_of: dt.dat
 
 # ---- streaming ------------------------------------------------------------------------------
 # Each job reads contributions as a stream of Parquet files: ``landing_dir`` when given (a folder
-# that receives new files), else the contributions file of ``tables_dir``.  It processes all
+# that receives new files), else the contributions table (a file or a folder of files) of ``tables_dir``.  It processes all
 # available input, then returns the maintained table.  Output and checkpoints live under
 # ``work_dir`` (a fresh folder by default); rerunning with the same ``work_dir`` resumes.
 
@@ -450,7 +450,8 @@ def _stream(spark: SparkSession, tables_dir: str, landing_dir: str | None) -> Da
     ensure_conf(spark)
     if landing_dir:
         return contribution_stream(spark, landing_dir)
-    return contribution_stream(spark, tables_dir.rstrip("/"), "contributions.parquet")
+    # written as a pattern, as a stream takes a plain path for a folder only
+    return contribution_stream(spark, f"{tables_dir.rstrip('/')}/contributions.parque[t]")
 
 
 def streaming_dedup_contributions(spark: SparkSession, tables_dir: str, landing_dir: str | None = None,

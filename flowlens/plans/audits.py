@@ -174,7 +174,7 @@ def tag_violations(con: DataFrame, known_ids: DataFrame) -> DataFrame:
     j = con.join(known, con["cmte_id"] == known["__known"], "left")
     st, dt, et = F.col("state"), F.col("transaction_dt"), F.col("entity_tp")
     checks = {
-        "bad_state": st.isNull() | ~st.rlike("^[A-Z]{2}$"),
+        "bad_state": st.isNull() | ~st.rlike(r"^[A-Z]{2}\z"),
         "bad_date": dt.isNull() | (dt < F.lit(CYCLE_START).cast("date")) | (dt > F.lit(CYCLE_END).cast("date")),
         "missing_amount": F.col(AMT).isNull(),
         "missing_tran_id": F.col("tran_id").isNull(),

@@ -1,13 +1,13 @@
 """Statements of the data-quality audits.
 
-Each constant is DuckDB SQL over views named after the inputs, stating what the job of the
-same name returns; the tests run both and compare the results.
+Each constant is DuckDB SQL stating what the job of the same name returns; the tests run both and
+compare the results.  The views are named after the inputs, and after the fact tables that a report
+reads: ``out_of_state_fact``, ``senate_fact``, their rows without measures, and ``matched_contributions``.
 """
 
 from __future__ import annotations
 
 from flowlens.plans.dimensions_sql import DEDUP_SQL
-from flowlens.plans.facts_sql import SENATE_OUT_OF_STATE_FACT_SQL
 
 
 DUPLICATE_TRANSACTION_PROFILE_SQL = """
@@ -36,12 +36,12 @@ WHERE cand_pcc IN (SELECT cand_pcc FROM candidates WHERE cand_pcc IS NOT NULL GR
 ORDER BY cand_pcc, cand_id
 """
 
-FACT_DUPLICATE_CHECK_SQL = f"""
-SELECT tran_id, count(*) AS records FROM ({SENATE_OUT_OF_STATE_FACT_SQL}) f GROUP BY tran_id HAVING count(*) > 1
+FACT_DUPLICATE_CHECK_SQL = """
+SELECT tran_id, count(*) AS records FROM senate_fact f GROUP BY tran_id HAVING count(*) > 1
 """
 
-FACT_LOOKUP_SQL = f"""
-WITH f AS ({SENATE_OUT_OF_STATE_FACT_SQL})
+FACT_LOOKUP_SQL = """
+WITH f AS (SELECT * FROM senate_fact)
 SELECT * FROM f WHERE tran_id = (SELECT tran_id FROM f WHERE tran_id IS NOT NULL GROUP BY tran_id
                                  HAVING count(*) > 1 ORDER BY count(*) DESC, tran_id ASC LIMIT 1)
 """

@@ -140,7 +140,7 @@ def add_fact_measures(rows: DataFrame, filer_bound: int | None = None) -> DataFr
         broadcast_rows=filer_bound)
     pair = rows.groupBy("filer_id", "donor_state").agg(F.sum(amount).alias("total_to_can_by_donor_state"))
     by_state = pair.groupBy("donor_state").agg(
-        F.sum("total_to_can_by_donor_state").alias("total_cont_by_donor_state"))
+        F.sum("total_to_can_by_donor_state").cast("decimal(24,2)").alias("total_cont_by_donor_state"))
     totals = pair.join(by_state, "donor_state").select(
         F.col("filer_id").alias("__f"), F.col("donor_state").alias("__s"),
         "total_to_can_by_donor_state", "total_cont_by_donor_state")

@@ -19,12 +19,16 @@ the deduplicated contribution records, so they can be maintained by appending:
 Steps 1-3 touch only the newly loaded rows; step 5 reads the stored fact rows,
 which are a small part of the contributions.  The ``as_of`` of each refresh
 is recorded in the manifest with its version, so a rerun after a stop resumes
-from the last refresh that completed.
+from the last refresh that completed.  Fingerprints of the candidates and of the
+rows loaded so far are recorded too: if either has changed since (an amended
+record, a row that came late under an old load time), appending would give a
+wrong fact, and everything is built anew.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +39,9 @@ from flowlens.plans import facts, reports
 from flowlens.plans.dimensions import DEFAULT_OFFICES
 from flowlens.sources import store
 
-FACT_TABLES = ["out_of_state_fact", "candidate_totals", "candidate_donor_state_totals"]
+#: Contribution columns that the fact's rows are made of.
+RECORD_COLUMNS = ["cmte_id", "state", "tran_id", "transaction_amt", "transaction_dt", "transaction_pgi", "entity_tp",
+                  "name", "zip_code", "employer", "occupation"]
 
 
 def publish_dashboard_tables(spark: SparkSession, con: DataFrame, cand: DataFrame, root: str,
@@ -53,13 +59,19 @@ def _ts(value: dt.datetime):
     return F.lit(value.isoformat(sep=" ")).cast("timestamp")
 
 
-def _committed_versions(spark: SparkSession, root: str) -> list[tuple[str, str | None]]:
-    """(version, note) of every published refresh, oldest first (a few records per refresh)."""
+def _fingerprint(rows: DataFrame, columns: Sequence[str]) -> str:
+    """Row count and sum of row hashes: equal for equal rows in any order."""
+    nulls = F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in columns))
+    total = rows.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*columns, nulls).cast("decimal(38,0)")).alias("sum")).first()
+    return f"{total.n}:{total['sum']}"
+
+
+def _refreshes(spark: SparkSession, root: str) -> list[tuple[str, dict]]:
+    """(version, note) of the refreshes that the stored fact is made of, oldest first (a few records each)."""
     m = store.read_manifest(spark, root)
-    if m is None:
-        return []
-    rows = m.where(F.col("table_name") == "new_records").select("version", "note").distinct().collect()
-    return sorted((r["version"], r["note"]) for r in rows)
+    rows = [] if m is None else m.where(F.col("table_name") == "new_records").select("version", "note").distinct().collect()
+    found = sorted(((r["version"], json.loads(r["note"])) for r in rows), key=lambda r: r[0])
+    return [r for r in found if r[0] >= (found[-1][1]["since"] or found[-1][0])]
 
 
 def _parts(spark: SparkSession, root: str, versions: list[str], table: str) -> DataFrame | None:
@@ -74,20 +86,29 @@ def refresh_fact(spark: SparkSession, con: DataFrame, cand: DataFrame, root: str
 
     ``as_of=None`` takes every loaded row.  An ``as_of`` earlier than the
     stored one cannot be reached by appending, so it raises instead of
-    returning a wrong fact (refresh into a new root to rebuild).  Returns the
-    stored fact of the new version.
+    returning a wrong fact (refresh into a new root to rebuild).  If the
+    candidates, the offices or the rows of earlier loads have changed, the fact
+    is built anew.  Returns the stored fact of the new version.
     """
-    history = _committed_versions(spark, root)
-    last = dt.datetime.fromisoformat(history[-1][1]) if history and history[-1][1] else None
-    if as_of is not None and last is not None and as_of < last:
-        raise ValueError(f"stored fact is already at {last.isoformat()}, later than {as_of.isoformat()}")
-    loaded = con if as_of is None else con.where(F.col("load_ts") <= _ts(as_of))
-    window = loaded if last is None else loaded.where(F.col("load_ts") > _ts(last))
-    if as_of is None:
-        as_of = window.agg(F.max("load_ts")).first()[0] or last or dt.datetime(1970, 1, 1)
+    loaded_at = F.unix_micros("load_ts")  # a number, so that no time zone can move it
+    limit = None if as_of is None else spark.range(1).select(F.unix_micros(_ts(as_of))).first()[0]
+    history = _refreshes(spark, root)
+    last = history[-1][1]["as_of"] if history else None
+    if limit is not None and last is not None and limit < last:
+        raise ValueError(f"stored fact is already later than {as_of.isoformat()}")
+    loaded = con if limit is None else con.where(loaded_at <= limit)
+    inputs = {"candidates": _fingerprint(cand, cand.columns), "offices": None if offices is None else list(offices)}
+    if history:
+        seen = loaded.where(F.coalesce(loaded_at <= last, F.lit(True)))
+        if history[-1][1]["inputs"] != inputs or history[-1][1]["records"] != _fingerprint(seen, RECORD_COLUMNS):
+            history = []
+    window = loaded.where(loaded_at > last) if history else loaded
+    if limit is None:
+        limit = loaded.agg(F.max(loaded_at)).first()[0] or 0
+    note = {"as_of": limit, "since": history[0][0] if history else None, "inputs": inputs, "records": _fingerprint(loaded, RECORD_COLUMNS)}
     dims = facts.filer_dims(cand, offices, wide=True)
     new_records = facts.relevant_records(window, dims)
-    old_versions = [v for v, _ in history]
+    old_versions = [version for version, _ in history]
     old_records = _parts(spark, root, old_versions, "new_records")
     if old_records is not None:
         prior = old_records.select(*[F.col(c).alias("o_" + c) for c in new_records.columns])
@@ -105,5 +126,5 @@ def refresh_fact(spark: SparkSession, con: DataFrame, cand: DataFrame, root: str
         ("candidate_totals", lambda t: reports.candidate_totals(t["out_of_state_fact"])),
         ("candidate_donor_state_totals", lambda t: reports.candidate_donor_state_totals(t["out_of_state_fact"])),
     ]
-    store.publish(spark, root, steps, note=as_of.isoformat())
+    store.publish(spark, root, steps, note=json.dumps(note))
     return store.read_current(spark, root, "out_of_state_fact")

@@ -217,7 +217,7 @@ def fact_consistency_check(totals: DataFrame, by_state: DataFrame) -> DataFrame:
     with that side's total NULL.  A correct build returns no rows.
     """
     a = totals.select(*CANDIDATE_KEYS, F.col("contributions").alias("candidate_total"), F.lit(True).alias("__a"))
-    b = (by_state.groupBy(*CANDIDATE_KEYS).agg(F.sum("contributions").alias("by_state_total"))
+    b = (by_state.groupBy(*CANDIDATE_KEYS).agg(F.sum("contributions").cast("decimal(24,2)").alias("by_state_total"))
          .select(*[F.col(k).alias("__b_" + k) for k in CANDIDATE_KEYS], "by_state_total", F.lit(True).alias("__b")))
     cond = None
     for k in CANDIDATE_KEYS:

@@ -24,9 +24,9 @@ LINE_FIELDS = ["cmte_id", "amndt_ind", "rpt_tp", "transaction_pgi", "image_num",
                "transaction_amt", "other_id", "tran_id", "file_num", "memo_cd", "memo_text", "sub_id"]
 
 HEADER_FIRST_FIELD = "CMTE_ID"
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-DATE_PATTERN = r"^[0-9]{8}$"
-DIGITS_PATTERN = r"^[0-9]+$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+DATE_PATTERN = r"^[0-9]{8}\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 PARSED_COLUMNS = ["file_name", "line_no"] + LINE_FIELDS
 
@@ -42,7 +42,7 @@ def _blank_to_null(c: Column) -> Column:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Lines with ``text`` (one trailing CR removed), ``kind`` and ``reason`` (NULL unless invalid),
     plus the typed values of every field (NULL where a field is empty or the line is not valid)."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     df = lines.select("file_name", "line_no", "line", text.alias("text"))
     df = df.withColumn("__f", F.split(F.col("text"), r"\|", -1))
     idx = {name: i for i, name in enumerate(LINE_FIELDS)}

@@ -18,6 +18,7 @@ import time
 import uuid
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +41,9 @@ def read_manifest(spark: SparkSession, root: str) -> DataFrame | None:
     """The manifest records of ``root``, or None when nothing was published there yet."""
     try:
         return spark.read.schema(MANIFEST_SCHEMA).json(manifest_path(root))
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

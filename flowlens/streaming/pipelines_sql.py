@@ -1,14 +1,14 @@
 """Statements of the streaming tables after every row has arrived.
 
-Each constant is DuckDB SQL over views named after the inputs, stating what the job of the
-same name returns; the tests run both and compare the results.
+Each constant is DuckDB SQL stating what the job of the same name returns; the tests run both and
+compare the results.  The views are named after the inputs, and after the fact tables that a report
+reads: ``out_of_state_fact``, ``senate_fact``, their rows without measures, and ``matched_contributions``.
 """
 
 from __future__ import annotations
 
 from flowlens.plans.dimensions_sql import DEDUP_SQL, DONOR_KEY
-from flowlens.plans.facts_sql import BUCKETS, OUT_OF_STATE_FACT_SQL
-from flowlens.plans.reports_sql import CANDIDATE_TOTALS_SQL
+from flowlens.plans.reports_sql import BUCKETS, CANDIDATE_TOTALS_SQL
 
 
 # ---- streaming results (the state after every row has arrived) ---------------------------
@@ -22,7 +22,7 @@ STREAMING_CANDIDATE_TOTALS_SQL = CANDIDATE_TOTALS_SQL
 STREAMING_OUT_OF_STATE_ROWS_SQL = f"""
 SELECT tran_id, filer_id, filer_state, candidate_id, candidate, office, unique_donor, donor_state,
        transaction_amt, {", ".join(BUCKETS)}
-FROM ({OUT_OF_STATE_FACT_SQL}) f
+FROM out_of_state_fact f
 """
 
 STREAMING_LATE_ROWS_SQL = f"""

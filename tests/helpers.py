@@ -5,9 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import math
 from decimal import Decimal
+from functools import partial
 
 import duckdb
 
+from flowlens import jobs
+from flowlens.plans import facts
+from flowlens.sources.tables import read_input
+
 
 def duck(tables_dir: str, names=("contributions", "candidates", "committees", "contribution_lines")):
     db = duckdb.connect()
@@ -17,6 +22,25 @@ def duck(tables_dir: str, names=("contributions", "candidates", "committees", "c
     return db
 
 
+#: The fact tables that reports read, as the jobs make them; tests/test_facts.py checks these on their own.
+FACT_VIEWS = {
+    "senate_fact": jobs.senate_out_of_state_fact,
+    "out_of_state_fact": jobs.out_of_state_fact,
+    "out_of_state_rows": partial(jobs._rows, extra=["transaction_dt"]),
+    "house_senate_rows": partial(jobs._rows, offices=("H", "S")),
+    "exclusive_rows": partial(jobs._rows, exclusive=True),
+    "matched_contributions": lambda spark, tables: facts.matched_contributions(
+        *(read_input(spark, tables, t) for t in ("contributions", "candidates"))),
+}
+
+
+def add_fact_views(spark, db, tables_dir, sql):
+    """Register the fact tables that ``sql`` names."""
+    for name, job in FACT_VIEWS.items():
+        if name in sql:
+            db.register(name, job(spark, tables_dir).toArrow())
+
+
 def norm_value(v):
     if v is None:
         return None
@@ -63,11 +87,11 @@ def spark_rows(df):
 
 def statement(const: str) -> str:
     """The SQL constant ``const`` from the statement module beside the job that it checks."""
-    from flowlens.plans import (audits_sql, dimensions_sql, facts_sql, identity_sql, publishing_sql,
+    from flowlens.plans import (audits_sql, dimensions_sql, identity_sql, publishing_sql,
                                 receipts_sql, reports_sql)
     from flowlens.sources import bulk_lines_sql
     from flowlens.streaming import pipelines_sql
-    for m in (dimensions_sql, facts_sql, reports_sql, receipts_sql, audits_sql, publishing_sql, identity_sql,
+    for m in (dimensions_sql, reports_sql, receipts_sql, audits_sql, publishing_sql, identity_sql,
               bulk_lines_sql, pipelines_sql):
         if hasattr(m, const):
             return getattr(m, const)

@@ -3,6 +3,7 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from flowlens import jobs
@@ -95,3 +96,58 @@ def test_publish_twice_gives_same_tables(spark, sf001):
     assert sorted(a) == sorted(b)
     for t, rows in first.items():
         assert_same_rows(spark_rows(store.read_current(spark, root, t)), rows, context=t)
+
+
+def _tables(spark, tables, con, cand=None):
+    """A folder of tables, each stored as a folder of several files."""
+    out = tempfile.mkdtemp(prefix="flowlens-tables-")
+    con.repartition(4).write.parquet(f"{out}/contributions.parquet")
+    (cand or read_input(spark, tables, "candidates")).repartition(2).write.parquet(f"{out}/candidates.parquet")
+    return out
+
+
+def test_streams_read_tables_of_several_files(spark, sf0001):
+    out = _tables(spark, sf0001, read_input(spark, sf0001, "contributions"))
+    for job in (jobs.streaming_dedup_contributions, jobs.streaming_late_rows, jobs.streaming_daily_receipts,
+                jobs.streaming_out_of_state_rows, jobs.streaming_candidate_totals, jobs.streaming_duplicate_alerts):
+        want = spark_rows(job(spark, sf0001))
+        assert want
+        if job is jobs.streaming_late_rows:  # any row of a record may stand for it
+            assert len(spark_rows(job(spark, out))) == len(want)
+        else:
+            assert_same_rows(spark_rows(job(spark, out)), want, context=job.__name__)
+
+
+def test_refresh_after_changes_equals_full_build(spark, sf0001):
+    con, cand = (read_input(spark, sf0001, t) for t in ("contributions", "candidates"))
+    state = tempfile.mkdtemp(prefix="flowlens-refresh-") + "/state"
+    some = cand.where("cand_office = 'S' and pmod(xxhash64(cand_id), 2) = 0")
+    amended = con.withColumn("transaction_amt", F.when(F.col("sub_id") % 3 == 0, F.lit(12)).otherwise(F.col("transaction_amt")).cast("decimal(14,2)"))
+    late = con.withColumn("load_ts", F.lit("2020-01-01").cast("timestamp"))
+    steps = [(con, some), (con, cand), (amended, cand), (late.where("sub_id % 2 = 0"), cand), (late, cand), (late, cand)]
+    try:
+        for k, (rows, candidates) in enumerate(steps):
+            # a load time must mean the same moment in any session's zone
+            spark.conf.set("spark.sql.session.timeZone", ("UTC", "Asia/Tokyo")[k % 2])
+            tables = _tables(spark, sf0001, rows, candidates)
+            got = spark_rows(jobs.incremental_fact_refresh(spark, tables, state_dir=state)) if k != 3 else spark_rows(
+                jobs.incremental_fact_refresh(spark, tables, state_dir=(state := state + "-late")))
+            assert_same_rows(got, spark_rows(jobs.out_of_state_fact(spark, tables)), context=f"step {k}")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_unreadable_manifest_is_no_empty_one(spark, tmp_path):
+    from flowlens.sources import store
+    assert store.read_manifest(spark, str(tmp_path)) is None
+    with pytest.raises(Exception):
+        store.read_manifest(spark, "nosuchstore://place")
+
+
+def test_carriage_returns_at_line_ends(spark):
+    from flowlens.sources.bulk_lines import classify_lines
+    # lines made up for the test
+    line = "|".join(["C1"] + [""] * 19 + ["77"])
+    texts = [line, line + "\r", line + "\r\r", "", "\r", "\r\r", line + "\n"]
+    rows = spark.createDataFrame([("f", k, t) for k, t in enumerate(texts)], "file_name string, line_no long, line string")
+    assert [r.kind for r in classify_lines(rows).orderBy("line_no").collect()] == ["valid", "valid", "invalid", "empty", "empty", "invalid", "invalid"]
