@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.llm.arrays import byte_rows
+from flowlens.llm.tables import drawn
 
 HIDDEN = 8
 SEGMENT = 256
@@ -168,11 +169,10 @@ def train(passages: list[bytes], labels: list[str], seed: int = 0) -> Network:
 
 
 def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> Network | None:
-    """Train on passages of at most ``sample`` labelled texts, drawn by a hash; None without any."""
+    """Train on passages of at most ``sample`` labelled texts, drawn by a hash of their ids; None without any."""
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - PASSAGE, F.lit(0)) + 1).cast("int") + 1
-    rows = (docs.where("lang is not null and text is not null").where(F.col("text").rlike(r"\p{L}"))
-            .select(F.substring(F.col("text"), start, F.lit(PASSAGE)).alias("passage"), "lang", F.xxhash64("text", "lang").alias("draw"))
-            .orderBy("draw").limit(sample).collect())
+    labelled = docs.where("lang is not null and text is not null").where(F.col("text").rlike(r"\p{L}"))
+    rows = drawn(labelled, "doc_id", sample).select(F.substring(F.col("text"), start, F.lit(PASSAGE)).alias("passage"), "lang").collect()
     return train([r.passage.encode() for r in rows], [r.lang for r in rows]) if rows else None
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowlens.session import new_work_dir
 
@@ -16,3 +17,15 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(frame.sparkSession, purpose)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def drawn(frame: DataFrame, by: str, most: int) -> DataFrame:
+    """At most ``most`` rows of ``frame``, those with the smallest hashes of column ``by``.
+
+    Rows whose hash is far too large are left out first, so that what all tasks together hand on
+    to the last one does not grow with the table.
+    """
+    draw, total = F.xxhash64(by), frame.count()
+    if total > 2 * most:
+        frame = frame.where(draw < int(2**64 * 2 * most / total) - 2**63)
+    return frame.orderBy(draw).limit(most)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.llm.arrays import grouped, least_connected, list_rows
-from flowlens.llm.tables import stored
+from flowlens.llm.tables import drawn, stored
 from flowlens.operators.graph import connected_components
 
 #: Vectors that the centres are fitted on at most, over all labels.
@@ -108,7 +108,7 @@ def vector_components(vectors: DataFrame, least_cosine: float = 0.98, sample: in
 
     total = distinct.count()
     chosen: dict[tuple[int, int], list] = {}
-    for label, vector in distinct.orderBy(F.xxhash64("vec_id")).limit(sample).select("label", "vector").toLocalIterator():
+    for label, vector in drawn(distinct, "vec_id", sample).select("label", "vector").toLocalIterator():
         chosen.setdefault((label, len(vector)), []).append(vector)
     found = {}
     for kind, own in chosen.items():
