@@ -115,10 +115,3 @@ def size_band(amount: str | Column = "transaction_amt") -> Column:
     for label, lo, hi in SIZE_BANDS:
         out = out.when((a > lo) & (a <= hi), label)
     return out.when(a > SIZE_BANDS[-1][2], "over_limit")
-
-
-def exact_in(c: str | Column, values: Sequence[str] | None) -> Column:
-    """Membership in a literal list; None means no restriction."""
-    if values is None:
-        return F.lit(True)
-    return col(c).isin(list(values))

@@ -68,20 +68,6 @@ def fallback_lookup(fact: DataFrame, key: str, lookups: Sequence[tuple[DataFrame
     return out
 
 
-def conditional_sums(code: str, amount: str, buckets: Sequence[tuple[str, Sequence[str] | None]]) -> list[Column]:
-    """``sum(CASE WHEN code IN (...) THEN amount ELSE 0 END)`` for each bucket.
-
-    A bucket value of None means blank or NULL code.  Unlike ``pivot`` a group
-    with no matching rows gets 0, not NULL.
-    """
-    out = []
-    for name, codes in buckets:
-        c = F.col(code)
-        cond = (c.isNull() | (c == "")) if codes is None else c.isin(list(codes))
-        out.append(F.sum(F.when(cond, F.col(amount)).otherwise(F.lit(0))).alias(name))
-    return out
-
-
 def attach_group_measures(df: DataFrame, keys: Sequence[str], measures: Sequence[Column],
                           broadcast_rows: int | None = None) -> DataFrame:
     """Add per-group aggregates to every row, like an unordered window ``OVER (PARTITION BY keys)``.
@@ -123,10 +109,6 @@ def filter_in(df: DataFrame, column: str, values: Sequence[str] | None) -> DataF
     return df.where(F.col(column).isin(list(values)))
 
 
-def exact_distinct_count(c: str | Column) -> Column:
-    return F.count_distinct(F.col(c) if isinstance(c, str) else c)
-
-
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as double, NULL when den is 0 or NULL."""
     return F.when(den.isNull() | (den == 0), F.lit(None).cast("double")).otherwise(

@@ -83,6 +83,3 @@ SCHEMAS = {
     "committees": COMMITTEES,
     "contribution_lines": CONTRIBUTION_LINES,
 }
-
-# The contribution columns of a bulk-file line, in file order (load_ts is not in the file).
-BULK_LINE_FIELDS = [f.name for f in CONTRIBUTIONS.fields if f.name != "load_ts"]

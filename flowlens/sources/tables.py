@@ -84,7 +84,3 @@ def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def scan_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every contributions row, unchanged, with the 22 declared columns."""
     return read_input(spark, tables_dir, "contributions")
-
-
-def read_inputs(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
-    return [read_input(spark, tables_dir, n) for n in names]
