@@ -172,7 +172,8 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> Network | None:
     """Train on passages of at most ``sample`` labelled texts, drawn by a hash of their ids; None without any."""
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - PASSAGE, F.lit(0)) + 1).cast("int") + 1
     labelled = docs.where("lang is not null and text is not null").where(F.col("text").rlike(r"\p{L}"))
-    rows = drawn(labelled, "doc_id", sample).select(F.substring(F.col("text"), start, F.lit(PASSAGE)).alias("passage"), "lang").collect()
+    passages = labelled.select("doc_id", F.substring(F.col("text"), start, F.lit(PASSAGE)).alias("passage"), "lang")
+    rows = drawn(passages, "doc_id", sample).collect()
     return train([r.passage.encode() for r in rows], [r.lang for r in rows]) if rows else None
 
 
