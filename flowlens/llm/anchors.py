@@ -22,6 +22,14 @@ from flowlens.llm.tables import stored
 
 SLICE = 1 << 20
 RUNS = "doc_id long, anchor long, content long, start long, count int, looped boolean"
+#: Documents that are searched for hot anchors, about; all are if there are fewer.
+PROBED = 4000
+#: An anchor is hot if it has at least one in so many of the probed runs, so there are no more hot ones than this.
+HOT_SHARE = 4000
+#: Runs that an anchor needs at least to be a hot one.
+HOT_RUNS = 32
+#: Groups that the runs of a hot anchor are dealt into.
+PARTS = 64
 
 
 def window_runs(symbols: np.ndarray, width: int, gram: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -62,20 +70,47 @@ def _runs(symbols: Callable[[np.ndarray], np.ndarray], width: int, gram: int):
     return run
 
 
+def hot_anchors(texts: DataFrame, symbols: Callable[[np.ndarray], np.ndarray], width: int, gram: int) -> list[int]:
+    """Anchors that hold many of all runs, judged by some of the documents.
+
+    The list only decides how runs are dealt out to tasks; what is found doesn't depend on it.
+    """
+    every = texts.count() // PROBED + 1
+    probed = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).mapInArrow(_runs(symbols, width, gram), RUNS)
+    counts = stored(probed.groupBy("anchor").count(), "anchor-counts")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return [r[0] for r in counts.where((F.col("count") >= HOT_RUNS) & (F.col("count") * HOT_SHARE >= total)).select("anchor").collect()]
+
+
 def shared_runs(texts: DataFrame, symbols: Callable[[np.ndarray], np.ndarray], width: int, gram: int,
                 across: bool) -> DataFrame:
     """The runs that matter: ``copy`` tells whole copies of an earlier run from those at borders.
 
-    Earlier means a smaller (doc_id, start), or with ``across`` a smaller doc_id.
+    Earlier means a smaller (doc_id, start), or with ``across`` a smaller doc_id.  The runs of most
+    anchors are compared in one pass.  Those of hot anchors are dealt into parts by document, and
+    their first copies are found by grouping, which combines rows before they are shuffled.
     """
-    same = Window.partitionBy("anchor", "content")
-    first = F.min("doc_id").over(same) if across else F.min(F.struct("doc_id", "start")).over(same)
-    runs = (texts.mapInArrow(_runs(symbols, width, gram), RUNS).repartition("anchor")
-            .withColumn("copy", first < (F.col("doc_id") if across else F.struct("doc_id", "start")))
-            .withColumn("border", F.min("content").over(Window.partitionBy("anchor"))
-                        != F.max("content").over(Window.partitionBy("anchor"))))
-    wanted = "copy or border" if across else "copy or border or looped"
-    return stored(runs.where(wanted).select("doc_id", "anchor", "start", "count", "copy"), "shared-runs")
+    hot = hot_anchors(texts, symbols, width, gram)
+    place = F.col("doc_id") if across else F.struct("doc_id", "start")
+    wanted = F.col("copy") | F.col("border") | (F.lit(False) if across else F.col("looped"))
+    part = F.when(F.col("anchor").isin(hot), F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int") + 1).otherwise(0)
+    near = Window.partitionBy("anchor", "part")
+    runs = (texts.mapInArrow(_runs(symbols, width, gram), RUNS).withColumn("part", part).repartition("anchor", "part")
+            .withColumn("copy", F.min(place).over(Window.partitionBy("anchor", "part", "content")) < place)
+            .withColumn("border", F.min("content").over(near) != F.max("content").over(near)))
+    runs = stored(runs.where(wanted | (F.col("part") > 0)).select(
+        "doc_id", "anchor", "start", "count", "copy", "looped", "part", F.when(F.col("part") > 0, F.col("content")).alias("content")),
+        "shared-runs")
+    columns = ["doc_id", "anchor", "start", "count", "copy"]
+    if not hot:
+        return runs.select(*columns)
+    split = runs.where("part > 0").drop("copy")
+    of_part = split.groupBy("anchor", "content", "part").agg(F.min(place).alias("first"))
+    first = of_part.withColumn("first", F.min("first").over(Window.partitionBy("anchor", "content")))
+    border = of_part.groupBy("anchor").agg((F.min("content") != F.max("content")).alias("border"))  # a row for each hot anchor
+    split = (split.join(first.join(F.broadcast(border), "anchor"), ["anchor", "content", "part"])
+             .withColumn("copy", F.col("first") < place).where(wanted).select(*columns))
+    return runs.where("part = 0").select(*columns).union(stored(split, "hot-runs"))
 
 
 def by_document(runs: DataFrame, name: str, *more: str) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from flowlens.llm import ngram_join, passage_dedup, suffix_dedup, vector_dedup
+from flowlens.llm import anchors, ngram_join, passage_dedup, suffix_dedup, vector_dedup
 
 from brute_force import jaccard_components, kept_after_passages, kept_after_repeats, vector_components
 from samples import by_id, copies_and_overlaps, frame
@@ -60,6 +60,14 @@ def test_vectors(spark):
         assert by_id(got, "n_links", "component_id") == want
 
 
+def test_hot_anchors_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(anchors, "HOT_RUNS", 2)
+    docs = copies_and_overlaps()
+    strings, passages = suffix_dedup.repeat_digests(frame(spark, docs)), passage_dedup.passage_digests(frame(spark, docs))
+    assert by_id(strings, "n_bytes", "n_removed", "n_spans", "kept_sha256") == kept_after_repeats(docs)
+    assert by_id(passages, "n_words", "n_removed", "kept_sha256") == kept_after_passages(docs)
+
+
 def test_empty_tables(spark):
     docs = frame(spark, {1: "a"}).limit(0)
     for job in (ngram_join.ngram_components, ngram_join.keep_first_of_each_group, suffix_dedup.repeat_digests,
