@@ -1,11 +1,11 @@
 """Near-duplicate vectors by spherical k-means cells and blocked cosine products.
 
 Centres are fitted per label and length on a bounded sample.  Every vector is assigned to its nearest
-centre's cell, and visits the cells whose centres are hardly further away, as a partner may have
-fallen on their side of the border.  Products are taken within cells only.  By the triangle
-inequality a margin of twice the largest linked angle finds every link; in many dimensions far
-less does, because two close vectors differ mostly in directions that no centre shares.  Crowded
-cells are cut into tiles of bounded size.  Equal vectors are one row with a weight.
+centre's cell, and visits each cell whose border with its own lies within the largest linked angle,
+as a partner may have fallen on the other side.  Products are taken within cells only.  A partner
+in another cell lies beyond that border, so every link is found.  Of two cells only one is visited
+from the other, and a link found there counts for both vectors.  Crowded cells are cut into tiles of
+bounded size.  Equal vectors are one row with a weight.
 """
 
 from __future__ import annotations
@@ -26,8 +26,6 @@ from flowlens.operators.graph import connected_components
 SAMPLE = 20_000
 CELL_ROWS = 1024
 TILE_ROWS = 2048
-#: Further angle to a centre at which its cell is still visited, as a share of the largest linked angle.
-MARGIN = 0.6
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -46,9 +44,12 @@ def centres(vectors: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
     return found
 
 
-def _cells(found: dict[tuple[int, int], np.ndarray], margin: float):
-    """Own cell first, then the cells that may hold partners."""
+def _cells(found: dict[tuple[int, int], np.ndarray], angle: float):
+    """Own cell first, then the cells that may hold partners within ``angle``."""
+    reach = math.sin(min(angle, math.pi / 2))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        apart = {kind: np.sqrt(np.maximum(2 - 2 * middle @ middle.T, 0)) for kind, middle in found.items()}
         for batch in batches:
             labels, cells = batch.column("label").to_numpy(), []
             for label, vector in zip(labels, list_rows(batch.column("vector"))):
@@ -56,9 +57,12 @@ def _cells(found: dict[tuple[int, int], np.ndarray], margin: float):
                 if middle is None or len(middle) == 1:
                     cells.append([0])
                     continue
-                angle = np.arccos(np.clip(middle @ (vector / np.linalg.norm(vector)), -1, 1))
-                own = int(np.argmin(angle))
-                cells.append([own, *(int(k) for k in np.flatnonzero(angle <= angle[own] + margin) if k != own)])
+                cosine = middle @ (vector / np.linalg.norm(vector))
+                own = int(np.argmax(cosine))
+                # the border of two cells is the plane through 0 at right angles to the line between their centres
+                near = cosine[own] - cosine <= reach * apart[label, len(vector)][own] + 1e-6
+                # of each two cells the one with the higher number is visited if their sum is even, else the other
+                cells.append([own, *(int(k) for k in np.flatnonzero(near) if k != own and (k > own) == ((k + own) % 2 == 0))])
             yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("label"), batch.column("weight"),
                                               batch.column("vector"), pa.array(cells, pa.list_(pa.int32()))],
                                              ["vec_id", "label", "weight", "vector", "cells"])
@@ -66,34 +70,33 @@ def _cells(found: dict[tuple[int, int], np.ndarray], margin: float):
 
 
 def _products(least_cosine: float):
-    """Links of each vector in its own cell, and spanning links between vectors."""
+    """Links of each vector within a tile, and spanning links between vectors."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in grouped(batches, "tile"):
             key = table.column("tile").to_numpy()
             for start, end in zip(*(lambda e: (e[:-1], e[1:]))(np.concatenate(([0], np.flatnonzero(np.diff(key)) + 1, [len(key)])))):
                 tile = table.slice(start, end - start).combine_chunks().sort_by("vec_id")
                 ids, weight = tile.column("vec_id").to_numpy(), tile.column("weight").to_numpy()
-                row, column = (tile.column(c).to_numpy(zero_copy_only=False) for c in ("as_row", "as_column"))
+                row, column, guest = (tile.column(c).to_numpy(zero_copy_only=False) for c in ("as_row", "as_column", "guest"))
                 vectors = unit(np.stack(list_rows(tile.column("vector").combine_chunks())))
                 link = vectors @ vectors.T >= least_cosine
                 np.fill_diagonal(link, False)
                 link &= row[:, None] & column[None, :]
                 left, right = np.nonzero(link)
                 least = least_connected(len(ids), left, right)
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(link @ weight), pa.array(ids[least])],
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(link @ weight + guest * (weight @ link)), pa.array(ids[least])],
                                                  ["vec_id", "links", "least_id"])
     return run
 
 
 def vector_components(vectors: DataFrame, least_cosine: float = 0.98, sample: int = SAMPLE, cell_rows: int = CELL_ROWS,
-                      tile_rows: int = TILE_ROWS, margin: float = MARGIN) -> DataFrame:
+                      tile_rows: int = TILE_ROWS) -> DataFrame:
     """Per vector: vec_id, n_links, component_id, kept, over links of cosine >= ``least_cosine`` within a label.
 
     ``vectors`` needs a unique ``vec_id``, ``embedding`` (list of numbers) and ``label``; other
     columns are ignored.  A row whose label or vector is NULL, or whose vector is empty, all zero
     or holds a NULL or non-finite number, is linked with nothing; so are vectors of different
     length.  ``kept`` marks one row per component: the one with the smallest id.
-    A ``margin`` of 2 finds every link for certain and visits more cells.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("long").alias("label"),
                           F.col("embedding").cast("array<double>").alias("vector"))
@@ -115,21 +118,21 @@ def vector_components(vectors: DataFrame, least_cosine: float = 0.98, sample: in
         own = unit(np.array(own))
         found[kind] = centres(own, max(1, min(len(own) // 8, round(total * len(own) / min(sample, total) / cell_rows))))
 
-    placed = distinct.mapInArrow(_cells(found, margin * math.acos(least_cosine) + 1e-6), "vec_id long, label long, weight long, vector array<double>, cells array<int>")
+    placed = distinct.mapInArrow(_cells(found, math.acos(least_cosine)), "vec_id long, label long, weight long, vector array<double>, cells array<int>")
     placed = placed.select("*", F.posexplode("cells").alias("visit", "cell")).drop("cells").withColumn("length", F.size("vector"))
     where = ["label", "length", "cell"]
-    cuts = placed.groupBy(*where).agg(F.ceil(F.count("*") / (tile_rows / 2)).cast("int").alias("cuts"))
-    # a vector is compared as a row in its own cell and as a column in every cell it visits;
+    # a vector is compared as a row in its own cell and as a column there and in every cell it visits;
     # tile (i, j) of a cell holds the rows of cut i and the columns of cut j
-    cut = F.pmod(F.xxhash64("vec_id"), F.col("cuts")).cast("int")
-    every = F.sequence(F.lit(0), F.col("cuts") - 1)
-    tiles = placed.join(cuts, where).withColumn("cut", cut).withColumn("tile", F.explode(F.array_distinct(F.concat(
-        F.when(F.col("visit") == 0, F.transform(every, lambda j: F.struct(F.col("cut").alias("i"), j.alias("j"))))
+    cuts = placed.groupBy(*where).agg(*(F.greatest(F.lit(1), F.ceil(n / (tile_rows / 2))).cast("int").alias(name) for name, n in (
+        ("row_cuts", F.count_if(F.col("visit") == 0)), ("column_cuts", F.count("*")))))
+    i, j = (F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int") for n in ("row_cuts", "column_cuts"))
+    tiles = placed.join(cuts, where).withColumns({"i": i, "j": j}).withColumn("tile", F.explode(F.array_distinct(F.concat(
+        F.when(F.col("visit") == 0, F.transform(F.sequence(F.lit(0), F.col("column_cuts") - 1), lambda k: F.struct(F.col("i").alias("i"), k.alias("j"))))
         .otherwise(F.array().cast("array<struct<i:int,j:int>>")),
-        F.transform(every, lambda i: F.struct(i.alias("i"), F.col("cut").alias("j")))))))
+        F.transform(F.sequence(F.lit(0), F.col("row_cuts") - 1), lambda k: F.struct(k.alias("i"), F.col("j").alias("j")))))))
     tiles = tiles.select(
-        "vec_id", "weight", "vector", ((F.col("visit") == 0) & (F.col("tile.i") == F.col("cut"))).alias("as_row"),
-        (F.col("tile.j") == F.col("cut")).alias("as_column"), F.xxhash64(*where, "tile.i", "tile.j").alias("tile"))
+        "vec_id", "weight", "vector", ((F.col("visit") == 0) & (F.col("tile.i") == F.col("i"))).alias("as_row"),
+        (F.col("tile.j") == F.col("j")).alias("as_column"), (F.col("visit") > 0).alias("guest"), F.xxhash64(*where, "tile.i", "tile.j").alias("tile"))
     counted = stored(tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(
         _products(least_cosine), "vec_id long, links long, least_id long"), "vector-links")
     links = counted.groupBy("vec_id").agg(F.sum("links").alias("links"))

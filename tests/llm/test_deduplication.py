@@ -55,11 +55,19 @@ def test_vectors(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").selectExpr("*", "'own' as cell", "'own' as weight")
     same_length = [(i, None if v is not None and len(v) == 3 else v, label) for i, v, label in rows]
     want = vector_components(same_length, 0.98) | {900 + k: (4, 900) for k in range(5)}
-    for margin, cells in ((2.0, 16), (0.6, 1024)):
-        got = vector_dedup.vector_components(table, cell_rows=cells, tile_rows=64, margin=margin)
+    for cells in (16, 1024):
+        got = vector_dedup.vector_components(table, cell_rows=cells, tile_rows=64)
         assert by_id(got, "n_links", "component_id") == want
 
 
+def test_vectors_linked_across_cells(spark):
+    # vectors that differ in four directions only, so that many links cross the borders of small cells
+    draw = random.Random(5)
+    rows = [(k, [draw.gauss(0, 1 if d < 4 else 0.02) for d in range(24)], 0) for k in range(800)]
+    got = vector_dedup.vector_components(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), cell_rows=16)
+    assert by_id(got, "n_links", "component_id") == vector_components(rows, 0.98)
+
+
 def test_hot_anchors_change_no_result(spark, monkeypatch):
     monkeypatch.setattr(anchors, "HOT_RUNS", 2)
     docs = copies_and_overlaps()
