@@ -1,7 +1,6 @@
 """Main text of web pages by consensus paths of each host.
 
-Pages of a host share their layout.  Each page names the container that holds most of its
-running text, written as a path of tags and classes without numbers.  Spark counts these votes per
+Pages of a host share their layout.  Each page names the container that holds its running text, written as a path of tags and classes without numbers.  Spark counts these votes per
 host, and every page is then extracted again from the containers at its host's winning path.
 """
 
@@ -26,22 +25,70 @@ BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote hr dt dd th
 #: Parts around the main text, by element and by words in class, id or role.
 AROUND = frozenset("nav header footer aside form menu dialog button".split())
 AROUND_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|menu|nav(?:bar|igation)?|breadcrumbs?|header|footer|sidebar|"
+    r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])"
+    r"(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|menu|nav(?:bar|igation)?|breadcrumbs?|header|footer|sidebar|"
     r"comments?|disqus|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|search|login)(?:$|[\s_-])", re.I)
-#: Share of a container's text that a part of it must hold to be named in its place.
+#: Parts that are not the main text however long they are, while other marks may also stand on a frame around it.
+FOREIGN = frozenset("nav footer aside menu dialog".split())
+FOREIGN_WORDS = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|comments?|disqus|cookies?|consent|popup|modal|newsletter|related)(?:$|[\s_-])", re.I)
+#: Elements that are never marked as surroundings themselves.
+NEVER_AROUND = frozenset("html body main article".split())
+#: Share of a page's text that makes a container its main part.
 MOST = 0.8
 
 
 class Container:
-    __slots__ = ("path", "parent", "around", "size")
+    __slots__ = ("name", "path", "parent", "marked", "foreign", "around", "size")
 
-    def __init__(self, path: str, parent: Container | None, around: bool):
-        self.path, self.parent, self.around, self.size = path, parent, around, 0
+    def __init__(self, name: str, path: str, parent: Container | None, marked: bool, foreign: bool):
+        self.name, self.path, self.parent, self.marked, self.foreign = name, path, parent, marked, foreign
+        self.around, self.size = False, 0
+
+
+def _measure(found: list[Container], blocks: list[tuple[Container, str]]) -> None:
+    """Set the size of every container to its text outside the surroundings."""
+    for container in found:
+        container.size = 0
+    for container, block in blocks:
+        while container and not container.around:
+            container.size += len(block)
+            container = container.parent
+
+
+def _heart(found: list[Container]) -> Container | None:
+    """The longest main element with text, or else the longest article."""
+    for name in ("main", "article"):
+        if own := [c for c in found if c.name == name and c.size]:
+            return max(own, key=lambda c: c.size)
+    return None
+
+
+def _set_around(found: list[Container], blocks: list[tuple[Container, str]]) -> None:
+    """Tell surroundings from frames that are marked like them but hold the main text."""
+    for container in found:
+        if container.name == "main":
+            while container:
+                container.marked = container.foreign = False
+                container = container.parent
+    for container in found:  # parents come first
+        container.around = container.foreign or bool(container.parent and container.parent.around)
+    _measure(found, blocks)
+    frames, heart = set(), _heart(found)
+    if heart:
+        while heart:
+            frames.add(id(heart))
+            heart = heart.parent
+    else:
+        frames = {id(c) for c in found if c.size > MOST * found[0].size}
+    for container in found:
+        container.around = (container.foreign or container.marked and id(container) not in frames
+                            or bool(container.parent and container.parent.around))
+    _measure(found, blocks)
 
 
 def parsed(page: str) -> tuple[list[Container], list[tuple[Container, str]]]:
     """The containers of a page and its blocks of text, both in page order."""
-    top = Container("", None, False)
+    top = Container("", "", None, False, False)
     open_, found, blocks, text = [("", top)], [top], [], []
 
     def end_block() -> None:
@@ -70,24 +117,24 @@ def parsed(page: str) -> tuple[list[Container], list[tuple[Container, str]]]:
             above = open_[-1][1]
             given = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(token[4])}
             label = re.sub(r"\d+", "", ".".join([name, *sorted(given.get("class", "").lower().split())]))
-            around = name in AROUND and not (name == "header" and above.path.endswith("article")) or any(
-                AROUND_WORDS.search(v) for v in given.values())
-            found.append(Container(f"{above.path}>{label}", above, above.around or around))
+            own = name in NEVER_AROUND or name == "header" and above.name == "article"
+            marked = not own and (name in AROUND or any(AROUND_WORDS.search(v) for v in given.values()))
+            foreign = marked and (name in FOREIGN or any(AROUND_WORDS.search(v) and FOREIGN_WORDS.search(v) for v in given.values()))
+            found.append(Container(name, f"{above.path}>{label}", above, marked, foreign))
             open_.append((name, found[-1]))
     text.append(re.sub(r"<[^>]*\Z", "", page[at:]))  # a page may break off inside a tag
     end_block()
+    _set_around(found, blocks)
     return found, blocks
 
 
-def best_path(found: list[Container], blocks: list[tuple[Container, str]]) -> str:
-    """Path of the innermost container that holds most of the running text."""
-    for container, block in blocks:
-        while container and not container.around:
-            container.size += len(block)
-            container = container.parent
-    best = found[0]
+def best_path(found: list[Container]) -> str:
+    """Path of the main element or article if it holds most of the running text, or else of the innermost container with all of it."""
+    best, heart = found[0], _heart(found)
+    if heart and heart.size > MOST * best.size:
+        return heart.path
     for container in found:  # parents come first
-        if container.parent is best and container.size > MOST * best.size:
+        if container.parent is best and best.name not in ("main", "article") and container.size == best.size:
             best = container
     return best.path
 
@@ -113,7 +160,7 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         paths = []
         for page in batch.column("html"):
             found, blocks = parsed(page.as_py() or "")
-            paths.append(best_path(found, blocks) if blocks else None)
+            paths.append(best_path(found) if blocks else None)
         yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(paths, pa.string())], ["host", "path"])
 
 
@@ -123,7 +170,7 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page, path in zip(batch.column("html"), batch.column("path")):
             found, blocks = parsed(page.as_py() or "")
             text = text_at(found, blocks, path.as_py()) if path.is_valid else None
-            texts.append((text_at(found, blocks, best_path(found, blocks)) or "") if text is None else text)
+            texts.append((text_at(found, blocks, best_path(found)) or "") if text is None else text)
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 

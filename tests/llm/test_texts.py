@@ -43,6 +43,19 @@ def test_page_text_without_what_stands_around_it(spark):
     assert got[6][1] == "Head & line\nCut off\ninside a" and got[1][2] == len(got[1][1])
 
 
+def test_whole_articles_in_marked_frames(spark):
+    # pages made up for the test
+    long = "and more words " * 40
+    article = f"<article class='post'><header class='entry-header'><h1>Title</h1></header><p>Lead</p><div class='body'><p>{long}</p></div></article>"
+    around = "<nav>Home</nav><div class='comments'><article><p>A reader</p></article></div><footer>Imprint</footer>"
+    pages = [f"<body>{article}{around}</body>", f"<body class='has-sidebar'>{article}{around}</body>",
+             f"<body><div class='content no-sidebar'>{article}</div>{around}</body>", f"<body><form id='search'>{article}{around}</form></body>",
+             f"<body><form><div><h1>Title</h1><p>Lead</p><div><p>{long}</p></div></div>{around}</form></body>"]
+    rows = [(k, f"http://{k}.example/", page) for k, page in enumerate(pages)]
+    got = by_id(html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")), "text")
+    assert got == {k: f"Title\nLead\n{long.strip()}" for k in range(len(pages))}
+
+
 def test_token_counts_equal_the_library(spark):
     docs = copies_and_overlaps() | ODD
     library = Tokenizer.from_file(VOCABULARY)
