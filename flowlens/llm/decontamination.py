@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,33 +97,41 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = C
     ``text``; NULL texts and items without words match nothing; other columns are ignored.
     Benchmarks of any size are taken in blocks of ``block_bytes``, each against all documents.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("text is not null")
+    schema = "doc_id long, item_id long, n_matched long, n_words long"
+    found = docs.sparkSession.createDataFrame([], schema)
+    for shared in _blocks(benchmark, block_bytes):
+        found = found.union(texts.mapInArrow(_matches(shared, coverage, seed), schema))
+    return found.withColumn("coverage", F.col("n_matched") / F.col("n_words"))
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
+    """The benchmark items with a text, shared with all tasks block by block."""
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where("text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // block_bytes + 1
-    schema = "doc_id long, item_id long, n_matched long, n_words long"
-    found = spark.createDataFrame([], schema)
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         if own:
-            shared = spark.sparkContext.broadcast([tuple(r) for r in own])
-            found = found.union(texts.mapInArrow(_matches(shared, coverage, seed), schema))
-    return found.withColumn("coverage", F.col("n_matched") / F.col("n_words"))
+            yield benchmark.sparkSession.sparkContext.broadcast([tuple(r) for r in own])
+
+
+def _found(seeds: Seeds, data: np.ndarray, coverage: float) -> Iterator[tuple[int, int, int]]:
+    """(item_id, n_matched, n_words) of each item that a text in lower case holds enough of."""
+    text = _word_hashes(data)
+    for k in seeds.candidates(text, coverage):
+        size = len(seeds.words[k])
+        n = tile_cover(seeds.words[k], text, min(seeds.size, size))
+        if n >= coverage * size:
+            yield seeds.ids[k], n, size
 
 
 def _matches(shared, coverage: float, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = Seeds(shared.value, seed)
         for batch in batches:
-            rows = []
-            for doc_id, data in zip(batch.column("doc_id"), byte_rows(pc.utf8_lower(batch.column("text")))):
-                text = _word_hashes(data)
-                for k in seeds.candidates(text, coverage):
-                    size = len(seeds.words[k])
-                    n = tile_cover(seeds.words[k], text, min(seeds.size, size))
-                    if n >= coverage * size:
-                        rows.append((doc_id.as_py(), seeds.ids[k], n, size))
+            rows = [(doc_id.as_py(), *match) for doc_id, data in zip(batch.column("doc_id"), byte_rows(pc.utf8_lower(batch.column("text"))))
+                    for match in _found(seeds, data, coverage)]
             yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], pa.int64()) for c in range(4)],
                                              ["doc_id", "item_id", "n_matched", "n_words"])
     return run
@@ -130,5 +139,15 @@ def _matches(shared, coverage: float, seed: int):
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """``docs`` without the documents that hold ``coverage`` or more of a benchmark item; all columns stay."""
-    leaked = benchmark_matches(docs, benchmark, coverage).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    def without(shared: Broadcast):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seeds = Seeds(shared.value, SEED)
+            for batch in batches:
+                texts = byte_rows(pc.utf8_lower(batch.column("text")))
+                yield batch.filter(pa.array([next(_found(seeds, data, coverage), None) is None for data in texts], pa.bool_()))
+        return run
+
+    kept = docs
+    for shared in _blocks(benchmark, BLOCK_BYTES):
+        kept = kept.mapInArrow(without(shared), docs.schema)
+    return kept

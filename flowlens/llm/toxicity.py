@@ -199,5 +199,11 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents that score 0.5 or more; all columns stay."""
     lexicon = learn_lexicon(docs.where(~held_out()), labels)
-    toxic = toxicity_scores(docs, lexicon).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = lexicon.automaton()
+        for batch in batches:
+            values = np.array([lexicon.features(t.as_py() or "", automaton) for t in batch.column("text")], float).reshape(-1, 4)
+            yield batch.filter(pa.array(lexicon.scores(values) < 0.5))
+
+    return docs.mapInArrow(clean, docs.schema)

@@ -43,6 +43,16 @@ def test_page_text_without_what_stands_around_it(spark):
     assert got[6][1] == "Head & line\nCut off\ninside a" and got[1][2] == len(got[1][1])
 
 
+def test_documents_without_an_id_are_judged_too(spark):
+    # texts made up for the test
+    leak = " ".join(words(1, 40, 5000))
+    docs = spark.createDataFrame([(None, "You are an idiot and a loser"), (None, leak), (None, "a quiet day"), (None, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    items = spark.createDataFrame([(1, leak)], "item_id long, text string")
+    assert {r.text for r in toxicity.without_toxic(docs, labels).collect()} == {leak, "a quiet day", None}
+    assert {r.text for r in decontamination.without_benchmark(docs, items).collect()} == {"You are an idiot and a loser", "a quiet day", None}
+
+
 def test_whole_articles_in_marked_frames(spark):
     # pages made up for the test
     long = "and more words " * 40
