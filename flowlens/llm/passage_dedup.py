@@ -1,10 +1,10 @@
-"""Removal of word passages that already occur in an earlier document, by seed and extend.
+"""Removal of word passages that already occur in an earlier document, by shared seeds.
 
 Seeds are winnowed anchors: each run of 50-word windows is filed under the smallest hash of the
 short word sequences inside it, and documents are joined on these anchors.  A seed whose
-surroundings agree as a whole is a copy.  Any other shared seed is extended word by word to both
-sides as long as the window around it is also found in an earlier document; overlapping windows
-merge into maximal repeats, and none shorter than the window is kept as a repeat.
+surroundings agree as a whole is a copy.  Around any other shared seed every window is hashed and
+looked up among those of earlier documents; overlapping windows merge into maximal repeats, and none
+shorter than the window is kept as a repeat.
 """
 
 from __future__ import annotations
