@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.session import new_work_dir
+from flowlens.session import new_work_dir, remove_work_dir
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
@@ -29,3 +29,28 @@ def drawn(frame: DataFrame, by: str, most: int) -> DataFrame:
     if total > 2 * most:
         frame = frame.where(draw < int(2**64 * 2 * most / total) - 2**63)
     return frame.orderBy(draw).limit(most)
+
+
+class Scratch:
+    """The intermediate tables of one operator, removed when its result is stored."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark, self.purpose = spark, purpose
+        self.folder, self.tables = new_work_dir(spark, purpose), 0
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        remove_work_dir(self.spark, self.folder)
+
+    def stored(self, frame: DataFrame) -> DataFrame:
+        """Write ``frame`` to the cluster's shared work folder and return the stored copy."""
+        self.tables += 1
+        path = f"{self.folder}/{self.tables}"
+        frame.write.parquet(path)
+        return self.spark.read.schema(frame.schema).parquet(path)
+
+    def result(self, frame: DataFrame) -> DataFrame:
+        """Like ``stored``, for the one table that stays."""
+        return stored(frame, self.purpose)
