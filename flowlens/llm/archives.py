@@ -31,6 +31,8 @@ ARC_CUT, WARC_CUT = "\nhttp", "\r\nWARC/"
 #: Payloads below this size are kept in every capture.
 LEAST_REVISIT = 1000
 BATCH_BYTES = 8_000_000
+#: How archives are written; more compression takes about twice as long and saves a tenth of the space.
+GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 RECORD = "record_id string, type string, uri string, date string, ip string, mime string, payload_bytes long, payload_digest string"
 BODY = "head binary, payload binary"
 REVISIT = "refers_to string, refers_to_uri string, refers_to_date string"
@@ -185,4 +187,4 @@ def write_warc(records: DataFrame, target: str) -> None:
         F.when(revisit, "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
         field("Content-Type", F.when(http, "application/http; msgtype=response").otherwise(F.col("mime"))), field("Content-Length", F.length(block).cast("string")), F.lit("\r\n"))
     lines = records.select(F.concat(head.cast("binary"), block, F.lit(b"\r\n")).cast("string"))
-    lines.write.text(target, compression="gzip", lineSep="\r\n")
+    lines.write.options(**GZIP).text(target, lineSep="\r\n")
