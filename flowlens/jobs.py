@@ -1,15 +1,16 @@
 """Runnable jobs: one function per report, each taking a session and the folder of input tables.
 
-Every job reads its inputs with their declared schemas and returns a lazy
-DataFrame over the whole tables; nothing is executed until the caller acts on
-it.  Parameters keep the defaults of the published reports and can be passed
+Every job reads its inputs with their declared schemas and returns a
+DataFrame over the whole tables.  Reports on out-of-state money share stored facts
+(:mod:`flowlens.sources.named`); most other jobs run only when the caller acts on
+their result.  Parameters keep the defaults of the published reports and can be passed
 as keyword arguments.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from flowlens.operators.relational import bounded_count
 from flowlens.plans import audits, dimensions, facts, identity, models, publishing, receipts, reports
 from flowlens.session import ensure_conf, new_work_dir
 from flowlens.sources import bulk_lines, store
+from flowlens.sources.named import named_table
 from flowlens.streaming import pipelines as streams
 from flowlens.streaming.sinks import contribution_stream
 from flowlens.sources.tables import read_input, scan_contributions as _scan
@@ -66,21 +68,38 @@ def filer_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---- facts -------------------------------------------------------------------------------
+# Each fact is a named table: the first job that needs it stores it, all later ones read it until
+# the contributions or candidates change.
+
+FACT_INPUTS = ("contributions", "candidates")
+#: Record values that the stored facts keep for reports by date, election or donor type.
+FACT_EXTRAS = ["transaction_dt", "transaction_pgi", "entity_tp"]
+
+
+def _named_fact(spark: SparkSession, tables_dir: str, name: str, build: Callable[..., DataFrame],
+                offices: Sequence[str] | None) -> DataFrame:
+    con, cand = _read(spark, tables_dir, *FACT_INPUTS)
+    settings = {"offices": None if offices is None else sorted(offices)}
+    return named_table(spark, name, tables_dir, FACT_INPUTS, settings, lambda: build(con, cand))
+
+
+def _wide_fact(spark: SparkSession, tables_dir: str, offices: Sequence[str] | None, exclusive: bool = False) -> DataFrame:
+    name, build = (("exclusive_committee_fact", facts.exclusive_committee_fact) if exclusive
+                   else ("out_of_state_fact", facts.out_of_state_fact))
+    return _named_fact(spark, tables_dir, name, lambda con, cand: build(con, cand, offices, FACT_EXTRAS), offices)
+
 
 def out_of_state_fact(spark: SparkSession, tables_dir: str, offices: Sequence[str] | None = ("S",)) -> DataFrame:
-    con, cand = _read(spark, tables_dir, "contributions", "candidates")
-    return facts.out_of_state_fact(con, cand, offices)
+    return _wide_fact(spark, tables_dir, offices).select(*facts.FACT_COLUMNS)
 
 
 def senate_out_of_state_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    con, cand = _read(spark, tables_dir, "contributions", "candidates")
-    return facts.senate_out_of_state_fact(con, cand)
+    return _named_fact(spark, tables_dir, "senate_out_of_state_fact", facts.senate_out_of_state_fact, ("S",))
 
 
 def exclusive_committee_fact(spark: SparkSession, tables_dir: str,
                              offices: Sequence[str] | None = ("S",)) -> DataFrame:
-    con, cand = _read(spark, tables_dir, "contributions", "candidates")
-    return facts.exclusive_committee_fact(con, cand, offices)
+    return _wide_fact(spark, tables_dir, offices, exclusive=True).select(*facts.FACT_COLUMNS)
 
 
 def transaction_filers(spark: SparkSession, tables_dir: str, offices: Sequence[str] | None = ("S",),
@@ -90,8 +109,8 @@ def transaction_filers(spark: SparkSession, tables_dir: str, offices: Sequence[s
 
 
 def _rows(spark, tables_dir, offices=("S",), exclusive=False, extra=()):
-    con, cand = _read(spark, tables_dir, "contributions", "candidates")
-    return facts.out_of_state_rows(con, cand, offices, wide=True, exclusive=exclusive, extra=extra)
+    """The fact's rows without its whole-table measures, and some of ``FACT_EXTRAS``."""
+    return _wide_fact(spark, tables_dir, offices, exclusive).select(*facts.ROW_COLUMNS, *extra)
 
 
 # ---- leaderboards and dashboard tables ----------------------------------------------------
@@ -107,12 +126,16 @@ def individual_donor_leaderboard(spark: SparkSession, tables_dir: str) -> DataFr
 
 def candidate_totals(spark: SparkSession, tables_dir: str, offices: Sequence[str] | None = ("S",),
                      donations_mode: str = "sum") -> DataFrame:
-    return reports.candidate_totals(_rows(spark, tables_dir, offices), donations_mode)
+    """Dashboard table one, published as the named table ``candidate_totals``."""
+    return named_table(spark, "candidate_totals", tables_dir, FACT_INPUTS, {"offices": offices and sorted(offices), "donations": donations_mode},
+                       lambda: reports.candidate_totals(_rows(spark, tables_dir, offices), donations_mode))
 
 
 def candidate_donor_state_totals(spark: SparkSession, tables_dir: str,
                                  offices: Sequence[str] | None = ("S",)) -> DataFrame:
-    return reports.candidate_donor_state_totals(out_of_state_fact(spark, tables_dir, offices))
+    """Dashboard table two, published as the named table ``candidate_donor_state_totals``."""
+    return named_table(spark, "candidate_donor_state_totals", tables_dir, FACT_INPUTS, {"offices": offices and sorted(offices)},
+                       lambda: reports.candidate_donor_state_totals(out_of_state_fact(spark, tables_dir, offices)))
 
 
 def filtered_candidate_totals(spark: SparkSession, tables_dir: str, names: Sequence[str] | None = None,
@@ -126,6 +149,18 @@ def donor_state_rollup(spark: SparkSession, tables_dir: str, offices: Sequence[s
     return reports.donor_state_rollup(_rows(spark, tables_dir, offices))
 
 
+def filtered_donor_state_rollup(spark: SparkSession, tables_dir: str, names: Sequence[str] | None = None,
+                                offices: Sequence[str] | None = ("H", "S"),
+                                states: Sequence[str] | None = None) -> DataFrame:
+    """In total and by donor state, for chosen candidate names, offices and candidate states."""
+    return reports.donor_state_rollup(reports.filter_candidates(_rows(spark, tables_dir, offices), names, states))
+
+
+def candidate_donor_overlap(spark: SparkSession, tables_dir: str, offices: Sequence[str] | None = ("S",)) -> DataFrame:
+    """Pairs of candidates with out-of-state donors in common, and how far their donor bases overlap."""
+    return reports.candidate_donor_overlap(_rows(spark, tables_dir, offices, exclusive=True))
+
+
 def exclusive_donor_state_rollup(spark: SparkSession, tables_dir: str,
                                  offices: Sequence[str] | None = ("S",)) -> DataFrame:
     return reports.donor_state_rollup(_rows(spark, tables_dir, offices, exclusive=True))
@@ -420,6 +455,14 @@ def upsert_contribution_lines(spark: SparkSession, tables_dir: str, batch_ts: dt
     return store.read_current(spark, out_dir, "contributions")
 
 
+def batch_impact_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How merging the raw lines would change each candidate's out-of-state donors and money; nothing is merged."""
+    con, cand, lines = _read(spark, tables_dir, "contributions", "candidates", "contribution_lines")
+    batch = bulk_lines.latest_per_record(bulk_lines.parsed_records(bulk_lines.classify_lines(lines)))
+    merged = bulk_lines.merge_records(con, batch, F.lit(None).cast("timestamp"))
+    return reports.totals_change(candidate_totals(spark, tables_dir), reports.candidate_totals(facts.out_of_state_rows(merged, cand)))
+
+
 def publish_dashboard_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                              offices: Sequence[str] | None = ("S",)) -> DataFrame:
     """Store the fact and both grouped tables derived from it; one row per stored table."""

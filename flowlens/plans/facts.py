@@ -170,9 +170,9 @@ def senate_out_of_state_fact(con: DataFrame, cand: DataFrame) -> DataFrame:
 
 
 def exclusive_committee_fact(con: DataFrame, cand: DataFrame,
-                             offices: Sequence[str] | None = DEFAULT_OFFICES) -> DataFrame:
+                             offices: Sequence[str] | None = DEFAULT_OFFICES, extra: Sequence[str] = ()) -> DataFrame:
     """The fact without committees shared by several candidates: no payment is credited twice."""
-    return _fact(con, cand, offices, wide=True, exclusive=True)
+    return _fact(con, cand, offices, wide=True, exclusive=True, extra=extra)
 
 
 def transaction_filers(con: DataFrame, cand: DataFrame, cmte: DataFrame,

@@ -124,6 +124,42 @@ def donor_state_rollup(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                       "donors", "donations", "contributions")
 
 
+def candidate_donor_overlap(rows: DataFrame) -> DataFrame:
+    """Per pair of candidates with a common donor: donors of each, of both, and shared / either.
+
+    Donors are first reduced to the sets of candidates they give to, with the number of donors per set; most share a
+    set with many others.  Pairs are then taken from the distinct sets, which hold at most every candidate once.
+    """
+    gifts = rows.where("candidate_id is not null and unique_donor is not null")
+    sets = (gifts.groupBy("unique_donor").agg(F.array_sort(F.collect_set("candidate_id")).alias("chosen"))
+            .groupBy("chosen").agg(F.count("*").alias("n")))
+    own = sets.select(F.explode("chosen").alias("candidate_id"), "n").groupBy("candidate_id").agg(F.sum("n").alias("donors"))
+    first = sets.where(F.size("chosen") > 1).select(F.posexplode("chosen").alias("place", "candidate_a"), "chosen", "n")
+    pairs = (first.select("candidate_a", F.explode(F.expr("slice(chosen, place + 2, size(chosen))")).alias("candidate_b"), "n")
+             .groupBy("candidate_a", "candidate_b").agg(F.sum("n").alias("shared_donors")))
+    for side in ("a", "b"):
+        pairs = pairs.join(own.select(F.col("candidate_id").alias(f"candidate_{side}"), F.col("donors").alias(f"donors_{side}")), f"candidate_{side}")
+    return pairs.select("candidate_a", "candidate_b", "donors_a", "donors_b", "shared_donors",
+                        (F.col("shared_donors") / (F.col("donors_a") + F.col("donors_b") - F.col("shared_donors"))).alias("overlap"))
+
+
+def totals_change(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Donors and money per candidate group of two dashboard tables, and their change; a missing group counts as 0.
+
+    Both sides are one union and one aggregate, in which NULL keys meet like others.
+    """
+    def side(totals: DataFrame, name: str) -> DataFrame:
+        return totals.select(*CANDIDATE_KEYS, F.col("donors").alias(f"donors_{name}"), F.col("contributions").alias(f"contributions_{name}"))
+
+    both = side(before, "before").unionByName(side(after, "after"), allowMissingColumns=True)
+    values = {"donors": "long", "contributions": "decimal(24,2)"}
+    g = both.groupBy(*CANDIDATE_KEYS).agg(*(
+        F.coalesce(F.max(f"{v}_{name}"), F.lit(0)).cast(kind).alias(f"{v}_{name}") for v, kind in values.items() for name in ("before", "after")))
+    for v, kind in values.items():
+        g = g.withColumn(f"{v}_change", (F.col(f"{v}_after") - F.col(f"{v}_before")).cast(kind))
+    return g.select(*CANDIDATE_KEYS, *(f"{v}_{part}" for v in values for part in ("before", "after", "change")))
+
+
 def candidate_leaderboard_rank(totals: DataFrame) -> DataFrame:
     """Dense rank of candidate groups by donors, most first; one row per candidate group."""
     t = totals.select(*CANDIDATE_KEYS, "donors", "contributions")
