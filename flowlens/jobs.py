@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.expressions import BUCKET_COLUMNS
 from flowlens.operators import sketches
 from flowlens.operators.relational import bounded_count
-from flowlens.plans import audits, dimensions, facts, identity, models, publishing, receipts, reports
+from flowlens.plans import audits, dimensions, donor_matching, facts, identity, models, publishing, receipts, reports
 from flowlens.session import ensure_conf, new_work_dir
 from flowlens.sources import bulk_lines, store
 from flowlens.sources.named import named_table
@@ -585,10 +585,30 @@ def resolved_donor_counts_by_candidate(spark: SparkSession, tables_dir: str,
 
 # ---- learned and statistical jobs -----------------------------------------------------------
 
+def _coded(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Both tables with donor types; the names in the one keyed by hand tell most about the rare types."""
+    names = ["contributions", "paper_contributions"]
+    return dict(zip(names, _read(spark, tables_dir, *names)))
+
+
 def entity_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train a donor-type classifier on the coded records; predict the blank or unknown codes."""
-    (con,) = _read(spark, tables_dir, "contributions")
-    return models.fill_entity_types(models.train_entity_type_model(con), con)
+    sources = _coded(spark, tables_dir)
+    columns = ["sub_id", "entity_tp", "name", "employer", "occupation", "transaction_tp"]
+    con, paper = (models.coded_records(records).select(columns) for records in sources.values())
+    return models.fill_entity_types(models.train_entity_type_model(con.union(paper)), sources["contributions"])
+
+
+def entity_type_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the donor-type classifier does on records of ZIP areas that it has not seen, per code."""
+    return models.entity_type_accuracy(_coded(spark, tables_dir))
+
+
+def donor_match_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People behind the contribution records, by a model learned from pairs of records that reviewers compared."""
+    con, paper, reviewed = _read(spark, tables_dir, "contributions", "paper_contributions", "record_pairs")
+    columns = ["sub_id", "name", "city", "state", "zip_code", "employer", "occupation"]
+    return donor_matching.matched_people(con.select(columns).union(paper.select(columns)), reviewed)
 
 
 def amount_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -598,6 +618,10 @@ def amount_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def receipts_forecast(spark: SparkSession, tables_dir: str, end_date: str = "2020-12-31",
                       offices: Sequence[str] | None = ("S",), fit_days: int = models.FIT_DAYS,
                       horizon: int = models.HORIZON_DAYS) -> DataFrame:
-    """Daily out-of-state receipts per candidate projected ``horizon`` days past ``end_date``."""
-    rows = _rows(spark, tables_dir, offices, extra=["transaction_dt"])
+    """Daily out-of-state receipts per candidate projected ``horizon`` days past ``end_date``.
+
+    Candidates who never had such receipts are included, with a forecast of zero.
+    """
+    every = candidate_dim(spark, tables_dir, offices, wide=True).toDF("candidate_id", "candidate", "filer_state", "office")
+    rows = _rows(spark, tables_dir, offices, extra=["transaction_dt"]).unionByName(every, allowMissingColumns=True)
     return models.receipts_forecast(rows, reports.CANDIDATE_KEYS, end_date, fit_days, horizon)

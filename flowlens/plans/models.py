@@ -1,7 +1,7 @@
 """Learned and statistical jobs: donor-type classifier, receipt anomaly scores and receipt forecasts.
 
-All three are distributed: the classifier is a Spark ML pipeline (hashed text
-features and multinomial naive Bayes, trained in one aggregation pass), the
+All three are distributed: the classifier is a Spark ML pipeline (hashed traits
+and naive Bayes, trained in one aggregation pass), the
 anomaly scores use mergeable quantile sketches per filer, and the forecast
 fits each candidate's trend from grouped sums (closed-form least squares), so
 no series or group is ever collected to the driver or to one task.
@@ -13,81 +13,92 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.expressions import ENTITY_CODES
+from flowlens.operators.relational import safe_ratio
+from flowlens.session import work_root
 
 AMT = "transaction_amt"
 
 # ---- donor type ------------------------------------------------------------------------------
 
-HASH_FEATURES = 1 << 18
-HOLDOUT_PERCENT = 20
+HASH_FEATURES = 1 << 16
+SMOOTHING = 0.1
 
 
-def _classifier_text(df: DataFrame) -> DataFrame:
-    """One text per record: name, employer and occupation words plus a transaction-type token."""
-    text = F.concat_ws(" ", F.coalesce("name", F.lit("")), F.coalesce("employer", F.lit("")),
-                       F.coalesce("occupation", F.lit("")),
-                       F.concat(F.lit("tp_"), F.coalesce("transaction_tp", F.lit("none"))))
-    return df.withColumn("__text", F.lower(text))
+def _with_traits(records: DataFrame) -> DataFrame:
+    """Add ``traits``: words and word pairs of the name, and how the record's other fields look.
 
+    Committees, companies and parties are told by their names, candidates by the transaction type.
+    """
+    words = F.filter(F.split(F.lower(F.coalesce("name", F.lit(""))), r"[^a-z0-9]+"), lambda w: w != "")
+    pairs = F.zip_with(words, F.slice(words, 2, 1_000), lambda w, after: F.concat_ws("_", w, F.coalesce(after, F.lit("end"))))
+    looks = F.array(*(F.concat(F.lit(f"{name}="), F.lower(F.coalesce(value.cast("string"), F.lit("")))) for name, value in (
+        ("comma", F.contains("name", F.lit(","))), ("employed", F.col("employer").isNotNull()), ("type", F.col("transaction_tp")), ("occupation", F.col("occupation")))))
+    return records.withColumn("traits", F.concat(words, pairs, looks))
 
-def is_holdout(key: str = "sub_id", percent: int = HOLDOUT_PERCENT) -> F.Column:
-    """A fixed pseudo-random split on the record id: the same rows are held out on every run."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(100)) < percent
 
+def coded_records(records: DataFrame) -> DataFrame:
+    """One row per record id of those with a known entity type code (exact, upper-case)."""
+    return records.dropDuplicates(["sub_id"]).where(F.col("entity_tp").isin(ENTITY_CODES))
 
-def labelled_records(con: DataFrame) -> DataFrame:
-    """One row per record id with a known entity type code (exact, upper-case)."""
-    return con.dropDuplicates(["sub_id"]).where(F.col("entity_tp").isin(ENTITY_CODES))
 
+def is_held_out(zip_code: str = "zip_code") -> F.Column:
+    """A fixed fifth of the ZIP areas, whose records can measure a model that has not seen them."""
+    return F.coalesce(F.substring(zip_code, 5, 1).isin("0", "5"), F.lit(False))
 
-def entity_type_pipeline() -> Pipeline:
-    return Pipeline(stages=[
-        RegexTokenizer(inputCol="__text", outputCol="__words", pattern=r"[^a-z0-9_]+", minTokenLength=1),
-        HashingTF(inputCol="__words", outputCol="__tf", numFeatures=HASH_FEATURES),
-        IDF(inputCol="__tf", outputCol="__features", minDocFreq=2),
-        StringIndexer(inputCol="entity_tp", outputCol="__label", handleInvalid="skip"),
-        NaiveBayes(featuresCol="__features", labelCol="__label", modelType="multinomial", smoothing=1.0,
-                   predictionCol="__pred", probabilityCol="__prob", rawPredictionCol="__raw"),
-    ])
 
+def train_entity_type_model(coded: DataFrame) -> PipelineModel:
+    """Naive Bayes over the traits of ``coded`` records."""
+    traits = _with_traits(coded).select("traits", "entity_tp").persist()
+    try:
+        return Pipeline(stages=[
+            HashingTF(inputCol="traits", outputCol="features", numFeatures=HASH_FEATURES, binary=True),
+            StringIndexer(inputCol="entity_tp", outputCol="label", stringOrderType="alphabetAsc"),
+            NaiveBayes(smoothing=SMOOTHING)]).fit(traits)
+    finally:
+        traits.unpersist()
 
-def train_entity_type_model(con: DataFrame) -> PipelineModel:
-    """Fit on every labelled record outside the held-out split."""
-    train = _classifier_text(labelled_records(con)).where(~is_holdout())
-    return entity_type_pipeline().fit(train)
 
+def predicted_entity_types(model: PipelineModel, records: DataFrame) -> DataFrame:
+    """Add ``predicted_entity_tp`` and ``confidence``; the records' own codes are not looked at."""
+    hashing, codes, bayes = model.stages
+    scored = bayes.transform(hashing.transform(_with_traits(records)))
+    code = F.array(*map(F.lit, codes.labels))[F.col("prediction").cast("int")]
+    return scored.withColumns({"predicted_entity_tp": code, "confidence": F.array_max(vector_to_array("probability"))}).select(
+        *records.columns, "predicted_entity_tp", "confidence")
 
-def _predict(model: PipelineModel, df: DataFrame) -> DataFrame:
-    indexer = model.stages[3]
-    out = model.transform(_classifier_text(df).withColumn("entity_tp", F.lit(indexer.labels[0])))
-    to_code = IndexToString(inputCol="__pred", outputCol="predicted_entity_tp", labels=indexer.labels)
-    return to_code.transform(out).withColumn("confidence", F.array_max(vector_to_array(F.col("__prob"))))
 
+def entity_type_accuracy(sources: dict[str, DataFrame]) -> DataFrame:
+    """Per source and code: held-out records, records given the code, those in both, recall and precision.
 
-def entity_type_accuracy(model: PipelineModel, con: DataFrame) -> DataFrame:
-    """Held-out accuracy, with the accuracy of always guessing the most common training code."""
-    held = labelled_records(con).where(is_holdout())
-    pred = _predict(model, held.withColumnRenamed("entity_tp", "__true"))
-    majority = model.stages[3].labels[0]
-    return pred.agg(
-        F.count(F.lit(1)).alias("held_out"),
-        F.avg((F.col("predicted_entity_tp") == F.col("__true")).cast("double")).alias("accuracy"),
-        F.avg((F.col("__true") == F.lit(majority)).cast("double")).alias("majority_accuracy"))
+    The model learns from the records of all ``sources`` outside the held-out ZIP areas.
+    """
+    columns = ["sub_id", "entity_tp", "name", "employer", "occupation", "transaction_tp", "zip_code"]
+    coded = None
+    for source, records in sources.items():
+        own = coded_records(records).select(*columns, F.lit(source).alias("source"))
+        coded = own if coded is None else coded.union(own)
+    predicted = predicted_entity_types(train_entity_type_model(coded.where(~is_held_out())), coded.where(is_held_out()))
+    counted = predicted.groupBy("source", "entity_tp", "predicted_entity_tp").agg(F.count("*").alias("n"))
+    both = counted.select("source", F.explode(F.array(
+        F.struct(F.col("entity_tp").alias("code"), F.col("n").alias("records"), F.lit(0).cast("long").alias("predicted"),
+                 F.when(F.col("entity_tp") == F.col("predicted_entity_tp"), F.col("n")).otherwise(0).alias("correct")),
+        F.struct(F.col("predicted_entity_tp").alias("code"), F.lit(0).cast("long").alias("records"), F.col("n").alias("predicted"), F.lit(0).cast("long").alias("correct")))).alias("part"))
+    every = predicted.sparkSession.createDataFrame([(s, c, 0, 0, 0) for s in sources for c in ENTITY_CODES], "source string, code string, records long, predicted long, correct long")
+    totals = both.select("source", "part.*").union(every).groupBy("source", F.col("code").alias("entity_tp")).agg(*(F.sum(c).alias(c) for c in ("records", "predicted", "correct")))
+    return totals.withColumns({"recall": safe_ratio(F.col("correct"), F.col("records")), "precision": safe_ratio(F.col("correct"), F.col("predicted"))})
 
 
 def fill_entity_types(model: PipelineModel, con: DataFrame) -> DataFrame:
     """Records whose entity_tp is blank, NULL or not a known code, with the predicted code."""
-    unknown = con.dropDuplicates(["sub_id"]).where(
-        F.col("entity_tp").isNull() | ~F.col("entity_tp").isin(ENTITY_CODES))
-    pred = _predict(model, unknown.withColumnRenamed("entity_tp", "raw_entity_tp"))
-    return pred.select("sub_id", "cmte_id", "name", "employer", "occupation", "transaction_tp",
-                       "raw_entity_tp", "predicted_entity_tp", "confidence")
+    unknown = con.dropDuplicates(["sub_id"]).where(F.col("entity_tp").isNull() | ~F.col("entity_tp").isin(ENTITY_CODES))
+    return predicted_entity_types(model, unknown).select(
+        "sub_id", "cmte_id", "name", "employer", "occupation", "transaction_tp", F.col("entity_tp").alias("raw_entity_tp"), "predicted_entity_tp", "confidence")
 
 
 # ---- anomaly scores --------------------------------------------------------------------------
@@ -95,11 +106,12 @@ def fill_entity_types(model: PipelineModel, con: DataFrame) -> DataFrame:
 SKETCH_ACCURACY = 10_000
 MAD_SCALE = 1.4826  # makes the median absolute deviation comparable to a standard deviation
 FLAG_SCORE = 3.5
+#: Least spreads, for filers whose gifts are mostly equal: about a third of an amount, and half a gift per donor.
+LEAST_SPREAD, LEAST_GIFT_SPREAD = 0.3, 0.5
 
 
-def _robust_z(value: F.Column, median: F.Column, mad: F.Column) -> F.Column:
-    return F.when(mad > 0, F.abs(value - median) / (F.lit(MAD_SCALE) * mad)).otherwise(
-        F.when(value == median, F.lit(0.0)).otherwise(F.lit(None).cast("double")))
+def _robust_z(value: F.Column, median: F.Column, mad: F.Column, least: float) -> F.Column:
+    return F.abs(value - median) / (F.lit(MAD_SCALE) * F.greatest(mad, F.lit(least)))
 
 
 def amount_anomaly_scores(ded: DataFrame, cycle_start: str = "2019-01-01", cycle_end: str = "2020-12-31") -> DataFrame:
@@ -115,7 +127,9 @@ def amount_anomaly_scores(ded: DataFrame, cycle_start: str = "2019-01-01", cycle
     rows = ded.where(F.col(AMT).isNotNull()).withColumn("__a", F.signum(a) * F.log1p(F.abs(a)))
     gifts = (rows.where(F.col("unique_donor").isNotNull()).groupBy("cmte_id", "unique_donor")
              .agg(F.count(F.lit(1)).alias("donor_gifts")))
-    rows = rows.join(gifts, ["cmte_id", "unique_donor"], "left")
+    work_root(ded.sparkSession)
+    # read three times below, and the deduplication would be repeated each time
+    rows = rows.join(gifts, ["cmte_id", "unique_donor"], "left").checkpoint()
     med = rows.groupBy("cmte_id").agg(
         F.percentile_approx("__a", 0.5, SKETCH_ACCURACY).alias("__med"),
         F.percentile_approx("donor_gifts", 0.5, SKETCH_ACCURACY).alias("__gmed"))
@@ -126,9 +140,9 @@ def amount_anomaly_scores(ded: DataFrame, cycle_start: str = "2019-01-01", cycle
     rows = rows.join(mad, "cmte_id")
     dt = F.col("transaction_dt")
     out_of_cycle = dt.isNull() | (dt < F.lit(cycle_start).cast("date")) | (dt > F.lit(cycle_end).cast("date"))
-    amount_z = _robust_z(F.col("__a"), F.col("__med"), F.col("__mad"))
+    amount_z = _robust_z(F.col("__a"), F.col("__med"), F.col("__mad"), LEAST_SPREAD)
     donor_z = _robust_z(F.col("donor_gifts").cast("double"), F.col("__gmed").cast("double"),
-                        F.col("__gmad").cast("double"))
+                        F.col("__gmad").cast("double"), LEAST_GIFT_SPREAD)
     scored = rows.select(
         "cmte_id", "tran_id", "state", "entity_tp", "unique_donor", "transaction_dt", AMT,
         (F.signum("__med") * F.expm1(F.abs(F.col("__med")))).alias("filer_median_amt"), amount_z.alias("amount_z"),
@@ -144,12 +158,6 @@ FIT_DAYS = 56
 HORIZON_DAYS = 28
 
 
-def daily_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Out-of-state receipts per key and transaction date (rows with a date only)."""
-    return (rows.where(F.col("transaction_dt").isNotNull()).groupBy(*keys, "transaction_dt")
-            .agg(F.sum(AMT).cast("double").alias("amount"), F.count(F.lit(1)).alias("donations")))
-
-
 def receipts_forecast(rows: DataFrame, keys: Sequence[str], end_date: str,
                       fit_days: int = FIT_DAYS, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Per key, a linear trend of daily amount over the last ``fit_days`` days, projected
@@ -158,17 +166,16 @@ def receipts_forecast(rows: DataFrame, keys: Sequence[str], end_date: str,
     Days without receipts count as zero.  The fit uses the grouped sums of x, y,
     x*y and x*x over the observed days and adds the zero days in closed form, so
     no per-key series is materialized.  ``end_date`` (``YYYY-MM-DD``) is the
-    last day of data; receipts dated after it are outside the fit.
+    last day of data; receipts dated after it are outside the fit.  Keys without a
+    receipt in these days get a forecast of zero; rows without a date or amount only name their key.
     """
     end = F.lit(end_date).cast("date")
-    s = (daily_series(rows, keys).withColumn("__end", end)
-         .withColumn("x", F.datediff("transaction_dt", "__end").cast("double") + fit_days)
-         .where((F.col("x") > 0) & (F.col("x") <= fit_days)))
+    x = F.datediff("transaction_dt", end).cast("double") + fit_days
+    amount = F.when((x > 0) & (x <= fit_days), F.col(AMT).cast("double"))
     n = float(fit_days)
     sx = n * (n + 1) / 2.0
     sxx = n * (n + 1) * (2 * n + 1) / 6.0
-    fit = s.groupBy(*keys).agg(
-        F.sum("amount").alias("__sy"), F.sum(F.col("x") * F.col("amount")).alias("__sxy"))
+    fit = rows.groupBy(*keys).agg(F.coalesce(F.sum(amount), F.lit(0.0)).alias("__sy"), F.coalesce(F.sum(x * amount), F.lit(0.0)).alias("__sxy"))
     slope = (F.lit(n) * F.col("__sxy") - F.lit(sx) * F.col("__sy")) / F.lit(n * sxx - sx * sx)
     intercept = (F.col("__sy") - slope * F.lit(sx)) / F.lit(n)
     fit = fit.select(*keys, end.alias("__end"), slope.alias("slope_per_day"), intercept.alias("__b"),

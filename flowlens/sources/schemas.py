@@ -77,9 +77,21 @@ CONTRIBUTION_LINES = T.StructType([
     T.StructField("line", S),
 ])
 
+PAPER_COLUMNS = ["sub_id", "cmte_id", "transaction_tp", "entity_tp", "name", "city", "state", "zip_code", "employer", "occupation", "transaction_dt", "transaction_amt"]
+PAPER_CONTRIBUTIONS = T.StructType([CONTRIBUTIONS[c] for c in PAPER_COLUMNS])
+
+RECORD_PAIRS = T.StructType([
+    T.StructField("pair_id", T.LongType()),
+    T.StructField("sub_id_a", T.LongType()),
+    T.StructField("sub_id_b", T.LongType()),
+    T.StructField("same_person", T.BooleanType()),
+])
+
 SCHEMAS = {
     "contributions": CONTRIBUTIONS,
     "candidates": CANDIDATES,
     "committees": COMMITTEES,
     "contribution_lines": CONTRIBUTION_LINES,
+    "paper_contributions": PAPER_CONTRIBUTIONS,
+    "record_pairs": RECORD_PAIRS,
 }

@@ -1,7 +1,9 @@
 """Approximate, sampled and learned jobs checked against brute-force answers and held-out data."""
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -81,15 +83,31 @@ def test_stratified_sample_rates_and_repeatability(spark, sf001):
         assert abs(k_by.get(s, 0) - f * n) <= 4 * math.sqrt(n * f * (1 - f)) + 1, s
 
 
-def test_entity_type_classifier_beats_majority_on_held_out_rows(spark, sf001):
+def test_donor_types_of_unseen_records(spark, sf01):
+    rows = {(r.source, r.entity_tp): r for r in jobs.entity_type_accuracy(spark, sf01).collect()}
+    assert len(rows) == 14
+    for source in ("contributions", "paper_contributions"):
+        own = [r for (s, _), r in rows.items() if s == source]
+        held = read_input(spark, sf01, source).dropDuplicates(["sub_id"]).where(F.substring("zip_code", 5, 1).isin("0", "5"))
+        want = {r[0]: r[1] for r in held.groupBy("entity_tp").count().collect()}
+        assert all(r.records == want.get(r.entity_tp, 0) for r in own) and sum(r.predicted for r in own) == sum(r.records for r in own)
+        assert all(r.recall == (r.correct / r.records if r.records else None) and r.precision == (r.correct / r.predicted if r.predicted else None) for r in own)
+    recalls = [r.recall for (s, _), r in rows.items() if s == "paper_contributions"]
+    assert sum(recalls) / 7 >= 0.85 and min(recalls) >= 0.7  # a constant answer has a mean of 1 / 7
+
+
+def test_codes_of_held_out_records_are_not_used(spark, sf001):
+    sources = {name: read_input(spark, sf001, name) for name in ("contributions", "paper_contributions")}
+    other = F.when(F.col("entity_tp") == "PAC", "ORG").when(F.col("entity_tp") == "ORG", "PAC").otherwise(F.col("entity_tp"))
+    swapped = {name: t.withColumn("entity_tp", F.when(models.is_held_out(), other).otherwise(F.col("entity_tp"))) for name, t in sources.items()}
+    first, second = ({(r.source, r.entity_tp): r.predicted for r in models.entity_type_accuracy(t).collect()} for t in (sources, swapped))
+    assert first == second
+
+
+def test_unknown_donor_types_are_filled(spark, sf001):
     con = read_input(spark, sf001, "contributions")
-    model = models.train_entity_type_model(con)
-    acc = models.entity_type_accuracy(model, con).first()
-    assert acc["held_out"] > 0
-    assert acc["accuracy"] >= acc["majority_accuracy"]
     filled = jobs.entity_type_classifier(spark, sf001)
-    unknown = con.dropDuplicates(["sub_id"]).where(
-        F.col("entity_tp").isNull() | ~F.col("entity_tp").isin(["IND", "PAC", "ORG", "CAN", "COM", "CCM", "PTY"]))
+    unknown = con.dropDuplicates(["sub_id"]).where(F.col("entity_tp").isNull() | ~F.col("entity_tp").isin(["IND", "PAC", "ORG", "CAN", "COM", "CCM", "PTY"]))
     assert filled.count() == unknown.count()
     assert filled.where(F.col("predicted_entity_tp").isNull()).count() == 0
 
@@ -106,7 +124,8 @@ def test_forecast_matches_least_squares(spark, sf001):
     got = defaultdict(dict)
     for r in fc.collect():
         got[r["candidate_id"]][r["days_ahead"]] = r["forecast_amount"]
-    assert set(got) == set(series)
+    every = {r.cand_id for r in jobs.candidate_dim(spark, sf001).collect()}
+    assert set(got) == every >= set(series)
     xs = np.arange(1, 57, dtype=float)
     for cid, ys in series.items():
         slope, icept = np.polyfit(xs, ys, 1)
@@ -115,6 +134,12 @@ def test_forecast_matches_least_squares(spark, sf001):
             assert abs(got[cid][h] - want) <= 1e-6 * max(1.0, abs(want)), (cid, h)
 
 
+def test_forecast_of_candidates_without_recent_receipts(spark):
+    rows = spark.createDataFrame([("old", dt.date(2019, 1, 1), 50.0), ("none", None, None), ("new", dt.date(2020, 12, 31), 56.0)], "candidate_id string, transaction_dt date, transaction_amt double")
+    got = {(r.candidate_id, r.days_ahead): r.forecast_amount for r in models.receipts_forecast(rows, ["candidate_id"], "2020-12-31", horizon=3).collect()}
+    assert len(got) == 9 and all((amount > 0) == (name == "new") for (name, _), amount in got.items())
+
+
 def test_anomaly_scores_flag_extreme_amounts(spark, odd):
     scored = jobs.amount_anomaly_scores(spark, odd)
     ded = jobs.dedup_contributions(spark, odd).where(F.col("transaction_amt").isNotNull())
@@ -122,3 +147,13 @@ def test_anomaly_scores_flag_extreme_amounts(spark, odd):
     assert scored.where(F.col("score") < 0).count() == 0
     top = scored.orderBy(F.desc("transaction_amt")).first()
     assert top["flagged"]
+
+
+def test_anomaly_scores_among_equal_gifts(spark):
+    # gifts made up for the test: one filer takes 25 dollars from everybody but one
+    gifts = [("C1", "t", "NY", "IND", f"donor {k}", dt.date(2020, 1, 1), Decimal(25)) for k in range(50)]
+    gifts += [("C1", "big", "NY", "IND", "big", dt.date(2020, 1, 1), Decimal(5000)), ("C1", "near", "NY", "IND", "near", dt.date(2020, 1, 1), Decimal(30))]
+    gifts += [("C1", f"often {k}", "NY", "IND", "often", dt.date(2020, 1, 1), Decimal(25)) for k in range(12)]
+    ded = spark.createDataFrame(gifts, "cmte_id string, tran_id string, state string, entity_tp string, unique_donor string, transaction_dt date, transaction_amt decimal(14,2)")
+    flagged = {r.unique_donor for r in models.amount_anomaly_scores(ded).where("flagged").collect()}
+    assert flagged == {"big", "often"}
