@@ -534,23 +534,36 @@ def streaming_candidate_totals(spark: SparkSession, tables_dir: str, landing_dir
     (cand,) = _read(spark, tables_dir, "candidates")
     work_dir = work_dir or new_work_dir(spark, "stream")
     rows = streams.out_of_state_stream(_stream(spark, tables_dir, landing_dir), cand)
-    keys = reports.CANDIDATE_KEYS
-    sums = streams.run_update(spark, streams.candidate_sums_stream(rows), work_dir, "candidate_sums", keys,
+    return streams.candidate_totals_view(*_maintained_totals(spark, rows, work_dir, reports.CANDIDATE_KEYS))
+
+
+def streaming_candidate_donor_state_totals(spark: SparkSession, tables_dir: str, landing_dir: str | None = None,
+                                           work_dir: str | None = None) -> DataFrame:
+    """The second dashboard table without its whole-table measures."""
+    (cand,) = _read(spark, tables_dir, "candidates")
+    work_dir = work_dir or new_work_dir(spark, "stream")
+    rows = streams.out_of_state_stream(_stream(spark, tables_dir, landing_dir), cand)
+    keys = [*reports.CANDIDATE_KEYS, "donor_state"]
+    return streams.totals_view(*_maintained_totals(spark, rows, work_dir, keys), keys)
+
+
+def _maintained_totals(spark: SparkSession, rows: DataFrame, work_dir: str, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The maintained tables of sums and of distinct donors per ``keys``."""
+    sums = streams.run_update(spark, streams.candidate_sums_stream(rows, keys), work_dir, "candidate_sums", keys,
                               ["contributions", *BUCKET_COLUMNS])
-    donors = streams.run_update(spark, streams.candidate_donors_stream(rows), work_dir, "candidate_donors",
-                                keys, ["donors"])
-    return streams.candidate_totals_view(sums, donors)
+    return sums, streams.run_update(spark, streams.candidate_donors_stream(rows, keys), work_dir, "candidate_donors", keys, ["donors"])
 
 
 def streaming_duplicate_alerts(spark: SparkSession, tables_dir: str, landing_dir: str | None = None,
                                work_dir: str | None = None) -> DataFrame:
+    """Transaction ids on several rows; the table ``alerts`` under ``work_dir`` gets each one with its second row."""
     work_dir = work_dir or new_work_dir(spark, "stream")
     src = _stream(spark, tables_dir, landing_dir)
-    counts = streams.run_update(spark, streams.load_time_counts_stream(src), work_dir, "load_time_counts",
-                                ["tran_id", "load_ts"], ["n"])
+    alerts = streams.run_append(spark, streams.second_rows_stream(src), work_dir, "alerts")
+    counts = streams.run_update(spark, streams.row_counts_stream(src), work_dir, "row_counts", ["tran_id"], ["records"])
     amounts = streams.run_update(spark, streams.distinct_amounts_stream(src), work_dir, "distinct_amounts",
                                  ["tran_id"], ["tx_amounts"])
-    return streams.duplicate_alerts_view(counts, amounts)
+    return streams.duplicate_alerts_view(alerts, counts, amounts)
 
 
 # ---- entity resolution ----------------------------------------------------------------------

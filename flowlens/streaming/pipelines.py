@@ -11,7 +11,7 @@ same rows.
 State: deduplication keeps one entry per distinct record for the life of the
 stream (repeats may arrive arbitrarily late, so there is no watermark that
 could expire them); use the RocksDB state store provider at scale.  The
-duplicate alerts keep one entry per distinct (tran_id, load_ts).
+duplicate alerts keep two load times per transaction id.
 
 ``run_*`` functions start the queries, process all available input
 (``availableNow``) and return the resulting table as a batch DataFrame.
@@ -19,10 +19,12 @@ duplicate alerts keep one entry per distinct (tran_id, load_ts).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from flowlens.functions.expressions import BUCKET_COLUMNS
 from flowlens.operators.relational import null_safe_join_condition
@@ -65,22 +67,41 @@ def out_of_state_stream(rows: DataFrame, cand: DataFrame, offices: Sequence[str]
     return facts.out_of_state_of_matched(matched).select(*FACT_ROW_COLUMNS)
 
 
-def candidate_sums_stream(fact_rows: DataFrame) -> DataFrame:
+def candidate_sums_stream(fact_rows: DataFrame, keys: Sequence[str] = CANDIDATE_KEYS) -> DataFrame:
     """Per candidate group: amount totals and donor-type totals (sums only)."""
-    return fact_rows.groupBy(*CANDIDATE_KEYS).agg(
+    return fact_rows.groupBy(*keys).agg(
         F.sum(AMT).alias("contributions"), *[F.sum(c).alias(c) for c in BUCKET_COLUMNS])
 
 
-def candidate_donors_stream(fact_rows: DataFrame) -> DataFrame:
+def candidate_donors_stream(fact_rows: DataFrame, keys: Sequence[str] = CANDIDATE_KEYS) -> DataFrame:
     """Per candidate group: distinct non-NULL donors, as a count over deduplicated (group, donor) pairs."""
-    pairs = fact_rows.where(F.col("unique_donor").isNotNull()).select(*CANDIDATE_KEYS, "unique_donor")
-    return pairs.dropDuplicates().groupBy(*CANDIDATE_KEYS).agg(F.count(F.lit(1)).alias("donors"))
+    pairs = fact_rows.where(F.col("unique_donor").isNotNull()).select(*keys, "unique_donor")
+    return pairs.dropDuplicates().groupBy(*keys).agg(F.count(F.lit(1)).alias("donors"))
 
 
-def load_time_counts_stream(rows: DataFrame) -> DataFrame:
-    """Raw rows per (transaction id, load time), for ids that are not NULL."""
-    return (rows.where(F.col("tran_id").isNotNull()).groupBy("tran_id", "load_ts")
-            .agg(F.count(F.lit(1)).alias("n")))
+def second_rows_stream(rows: DataFrame) -> DataFrame:
+    """An alert (tran_id, first_alert_ts) in the batch that brings the second row of a transaction id.
+
+    ``first_alert_ts`` is the load time of the second row in load order.  A row that arrives later but was
+    loaded earlier gives the id another alert with the corrected, smaller time.
+    """
+    def alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        first, second = state.get if state.exists else (None, None)
+        seen = [t for t in (first, second) if t is not None]
+        for batch in batches:
+            seen = sorted([*seen, *map(int, batch["loaded"].nsmallest(2))])[:2]
+        state.update((seen[0], seen[1] if len(seen) == 2 else None))
+        if len(seen) == 2 and seen[1] != second:
+            yield pd.DataFrame({"tran_id": [key[0]], "loaded": [seen[1]]})
+
+    given = rows.where("tran_id is not null").select("tran_id", F.unix_micros("load_ts").alias("loaded"))
+    found = given.groupBy("tran_id").applyInPandasWithState(alerts, "tran_id string, loaded long", "first long, second long", "append", GroupStateTimeout.NoTimeout)
+    return found.select("tran_id", F.timestamp_micros("loaded").alias("first_alert_ts"))
+
+
+def row_counts_stream(rows: DataFrame) -> DataFrame:
+    """Raw rows per transaction id that is not NULL."""
+    return rows.where(F.col("tran_id").isNotNull()).groupBy("tran_id").agg(F.count(F.lit(1)).alias("records"))
 
 
 def distinct_amounts_stream(rows: DataFrame) -> DataFrame:
@@ -91,36 +112,24 @@ def distinct_amounts_stream(rows: DataFrame) -> DataFrame:
 
 # ---- assembling maintained tables --------------------------------------------------------------
 
-def candidate_totals_view(sums: DataFrame, donors: DataFrame) -> DataFrame:
-    """The dashboard totals from the two maintained tables (donations repeat the amount total)."""
-    d = donors.select(*[F.col(k).alias("__" + k) for k in CANDIDATE_KEYS], "donors")
-    cond = null_safe_join_condition(sums, d, [(k, "__" + k) for k in CANDIDATE_KEYS])
-    j = sums.join(d, cond, "left")
-    return j.select(*CANDIDATE_KEYS, F.col("contributions").alias("donations"),
-                    F.coalesce("donors", F.lit(0)).cast("long").alias("donors"),
-                    "contributions", *BUCKET_COLUMNS)
+def totals_view(sums: DataFrame, donors: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Donors, amount and donor-type totals per ``keys`` from the two maintained tables."""
+    d = donors.select(*[F.col(k).alias("__" + k) for k in keys], "donors")
+    cond = null_safe_join_condition(sums, d, [(k, "__" + k) for k in keys])
+    return sums.join(d, cond, "left").select(*keys, F.coalesce("donors", F.lit(0)).cast("long").alias("donors"), "contributions", *BUCKET_COLUMNS)
+
 
+def candidate_totals_view(sums: DataFrame, donors: DataFrame) -> DataFrame:
+    """The first dashboard table, in which donations repeat the amount total."""
+    return totals_view(sums, donors, CANDIDATE_KEYS).select(
+        *CANDIDATE_KEYS, F.col("contributions").alias("donations"), "donors", "contributions", *BUCKET_COLUMNS)
 
-def duplicate_alerts_view(load_counts: DataFrame, amounts: DataFrame) -> DataFrame:
-    """Ids on two or more raw rows, with final row count, distinct amounts and the alert time.
 
-    The alert time is the load time of the second row in load order: the
-    earliest load time if two rows share it, else the next load time.  Both
-    steps are grouped aggregates, so a hot id is combined before its shuffle.
-    """
-    first = load_counts.groupBy("tran_id").agg(
-        F.sum("n").alias("records"), F.min("load_ts").alias("__t1"))
-    j = load_counts.join(first.select(F.col("tran_id").alias("__id"), "__t1"),
-                         F.col("tran_id") == F.col("__id"))
-    nxt = j.groupBy("tran_id").agg(
-        F.sum(F.when(F.col("load_ts") == F.col("__t1"), F.col("n"))).alias("__c1"),
-        F.min(F.when(F.col("load_ts") > F.col("__t1"), F.col("load_ts"))).alias("__t2"))
-    out = (first.where(F.col("records") > 1).join(nxt, "tran_id")
-           .join(amounts, "tran_id", "left"))
-    return out.select(
-        "tran_id", F.col("records").cast("long").alias("records"),
-        F.coalesce("tx_amounts", F.lit(0)).cast("long").alias("tx_amounts"),
-        F.when(F.col("__c1") >= 2, F.col("__t1")).otherwise(F.col("__t2")).alias("first_alert_ts"))
+def duplicate_alerts_view(alerts: DataFrame, counts: DataFrame, amounts: DataFrame) -> DataFrame:
+    """Ids on two or more raw rows, with final row count, distinct amounts and the alert time."""
+    first = alerts.groupBy("tran_id").agg(F.min("first_alert_ts").alias("first_alert_ts"))
+    return first.join(counts, "tran_id").join(amounts, "tran_id", "left").select(
+        "tran_id", "records", F.coalesce("tx_amounts", F.lit(0)).cast("long").alias("tx_amounts"), "first_alert_ts")
 
 
 # ---- runners -----------------------------------------------------------------------------------
@@ -140,5 +149,5 @@ def run_update(spark: SparkSession, stream: DataFrame, work_dir: str, name: str,
                keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Maintain ``stream`` in the update log ``<work_dir>/<name>/data``; return its current rows."""
     out, ck = _paths(work_dir, name)
-    sinks.run_to_end(sinks.update_table(stream, out, ck))
+    sinks.run_to_end(sinks.update_table(stream, out, ck, keys))
     return sinks.current_rows(spark, out, keys, columns, stream.schema)

@@ -8,7 +8,7 @@ reads: ``out_of_state_fact``, ``senate_fact``, their rows without measures, and
 from __future__ import annotations
 
 from flowlens.plans.dimensions_sql import DEDUP_SQL, DONOR_KEY
-from flowlens.plans.reports_sql import BUCKETS, CANDIDATE_TOTALS_SQL
+from flowlens.plans.reports_sql import BUCKET_SUMS, BUCKETS, CANDIDATE_TOTALS_SQL
 
 
 # ---- streaming results (the state after every row has arrived) ---------------------------
@@ -19,6 +19,13 @@ STREAMING_DEDUP_CONTRIBUTIONS_SQL = DEDUP_SQL
 
 STREAMING_CANDIDATE_TOTALS_SQL = CANDIDATE_TOTALS_SQL
 
+STREAMING_CANDIDATE_DONOR_STATE_TOTALS_SQL = f"""
+SELECT candidate_id, candidate, office, filer_state, donor_state, count(DISTINCT unique_donor) AS donors,
+       sum(transaction_amt) AS contributions, {BUCKET_SUMS}
+FROM out_of_state_rows r
+GROUP BY candidate_id, candidate, office, filer_state, donor_state
+"""
+
 STREAMING_OUT_OF_STATE_ROWS_SQL = f"""
 SELECT tran_id, filer_id, filer_state, candidate_id, candidate, office, unique_donor, donor_state,
        transaction_amt, {", ".join(BUCKETS)}

@@ -4,10 +4,12 @@
   folder lists only committed files, and the checkpoint records the source
   offsets, so a restarted query neither loses nor repeats rows.
 * Tables updated in place use an update log: each micro-batch writes the rows
-  it changed to ``<out>/batch_id=<n>`` with overwrite, so replaying a batch
-  after a failure rewrites the same folder.  The current table is the newest
-  logged row per key (:func:`current_rows`).  Compaction of old log folders is
-  a separate maintenance step.
+  it changed to ``<out>/changes/batch_id=<n>`` with overwrite, so replaying a batch
+  after a failure rewrites the same folder.  Every ``COMPACT_EVERY`` batches the
+  whole current table is published as a snapshot, and the changes it covers are
+  removed.  The current table is the newest row per key of the last snapshot and
+  the changes after it (:func:`current_rows`), so it grows with its keys and not
+  with the number of batches.
 """
 
 from __future__ import annotations
@@ -20,8 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from flowlens.session import remove_work_dir
+from flowlens.sources import store
 from flowlens.sources.schemas import CONTRIBUTIONS
 
+COMPACT_EVERY = 10
+
 
 def contribution_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,11 +58,27 @@ def append_to_table(stream: DataFrame, out_dir: str, checkpoint: str, once: bool
     return _trigger(w, once).start()
 
 
-def update_table(stream: DataFrame, out_dir: str, checkpoint: str, once: bool = True,
-                 name: str | None = None) -> StreamingQuery:
-    """Keep an aggregate ``stream`` current in the update log at ``out_dir``."""
+def update_table(stream: DataFrame, out_dir: str, checkpoint: str, keys: Sequence[str], once: bool = True,
+                 name: str | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Keep an aggregate ``stream`` with one row per ``keys`` current in the update log at ``out_dir``.
+
+    Only folders that this run has written are removed, one snapshot later, so that readers can finish; what
+    an earlier run has left stays and is not read any more.
+    """
+    columns = [c for c in stream.columns if c not in keys]
+    written: list[str] = []  # changes since the snapshot before the last one
+    covered: list[str] = []
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}")
+        written.append(f"{out_dir}/changes/batch_id={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            spark, root = batch.sparkSession, f"{out_dir}/snapshots"
+            store.publish(spark, root, [("rows", lambda _: current_rows(spark, out_dir, keys, columns, stream.schema))], note=str(batch_id))
+            for folder in covered:
+                remove_work_dir(spark, folder)
+            covered[:] = [*written, store.data_path(root, store.current_version(spark, root)[0], "rows")]
+            written.clear()
 
     w = (stream.writeStream.outputMode("update").foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint))
@@ -81,7 +103,11 @@ def current_rows(spark: SparkSession, out_dir: str, keys: Sequence[str], columns
     stream's schema.  ``max_by`` is a partial aggregate, so a key updated in
     many batches is combined before the shuffle.
     """
-    log = read_or_empty(spark, out_dir, T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
+    log = read_or_empty(spark, f"{out_dir}/changes", T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
+    if snapshot := store.current_version(spark, f"{out_dir}/snapshots"):
+        version, _, last = snapshot
+        rows = spark.read.schema(schema).parquet(store.data_path(f"{out_dir}/snapshots", version, "rows"))
+        log = log.where(F.col("batch_id") > int(last)).unionByName(rows.withColumn("batch_id", F.lit(int(last)).cast("long")))
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*columns), F.col("batch_id")).alias("__v"))
     return latest.select(*keys, *[F.col("__v." + c).alias(c) for c in columns])
 

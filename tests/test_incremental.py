@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from flowlens import jobs
 from flowlens.plans import facts
-from flowlens.sources.tables import read_input
+from flowlens.sources.schemas import CONTRIBUTIONS
+from flowlens.sources.tables import conform, read_input
 from flowlens.streaming import pipelines as streams
+from flowlens.streaming import sinks
 from flowlens.streaming.sinks import contribution_stream
 
 from helpers import assert_same_rows, spark_rows
@@ -48,7 +50,8 @@ def test_stream_in_small_batches(spark, sf001):
     read_input(spark, sf001, "contributions").repartitionByRange(6, "load_ts").write.parquet(landing)
     src = contribution_stream(spark, landing, max_files_per_trigger=1)
     alerts = streams.duplicate_alerts_view(
-        streams.run_update(spark, streams.load_time_counts_stream(src), work, "counts", ["tran_id", "load_ts"], ["n"]),
+        streams.run_append(spark, streams.second_rows_stream(src), work, "alerts"),
+        streams.run_update(spark, streams.row_counts_stream(src), work, "counts", ["tran_id"], ["records"]),
         streams.run_update(spark, streams.distinct_amounts_stream(src), work, "amounts", ["tran_id"], ["tx_amounts"]))
     one_batch = jobs.streaming_duplicate_alerts(spark, sf001)
     assert_same_rows(spark_rows(alerts), spark_rows(one_batch), context="alerts in batches")
@@ -58,6 +61,29 @@ def test_stream_in_small_batches(spark, sf001):
     assert_same_rows(spark_rows(rows), spark_rows(fact), context="fact rows in batches")
 
 
+def test_alerts_come_with_the_second_row(spark, tmp_path):
+    def arrive(*rows: tuple) -> dict:
+        table = spark.createDataFrame([(tran_id, dt.datetime(2020, 1, day)) for tran_id, day in rows], "tran_id string, load_ts timestamp")
+        conform(table.select(*(F.col(f.name) if f.name in table.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in CONTRIBUTIONS)),
+                CONTRIBUTIONS).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        stream = streams.second_rows_stream(contribution_stream(spark, f"{tmp_path}/in"))
+        return {(r.tran_id, r.first_alert_ts.day) for r in streams.run_append(spark, stream, str(tmp_path), "alerts").collect()}
+
+    assert arrive(("a", 1), ("b", 2), ("b", 2), (None, 1), (None, 1)) == {("b", 2)}
+    assert arrive(("a", 5), ("b", 6), ("c", 6)) == {("b", 2), ("a", 5)}
+    assert arrive(("a", 7), ("a", 3)) == {("b", 2), ("a", 5), ("a", 3)}  # loaded before the second row, so its time is corrected
+
+
+def test_updated_table_is_compacted(spark, sf0001, tmp_path):
+    read_input(spark, sf0001, "contributions").repartitionByRange(7, "load_ts").write.parquet(f"{tmp_path}/in")
+    stream = streams.row_counts_stream(contribution_stream(spark, f"{tmp_path}/in", max_files_per_trigger=1))
+    sinks.run_to_end(sinks.update_table(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint", ["tran_id"], compact_every=2))
+    assert sorted(p.name for p in (tmp_path / "out" / "changes").glob("batch_id=*")) == ["batch_id=4", "batch_id=5", "batch_id=6"]
+    got = sinks.current_rows(spark, f"{tmp_path}/out", ["tran_id"], ["records"], stream.schema)
+    want = read_input(spark, sf0001, "contributions").where("tran_id is not null").groupBy("tran_id").count()
+    assert_same_rows(spark_rows(got), spark_rows(want))
+
+
 def test_refresh_in_two_steps_equals_full_build(spark, sf001):
     state = tempfile.mkdtemp(prefix="flowlens-refresh-") + "/state"
     cut = dt.datetime.fromisoformat(_median_load_ts(spark, sf001))
@@ -109,7 +135,8 @@ def _tables(spark, tables, con, cand=None):
 def test_streams_read_tables_of_several_files(spark, sf0001):
     out = _tables(spark, sf0001, read_input(spark, sf0001, "contributions"))
     for job in (jobs.streaming_dedup_contributions, jobs.streaming_late_rows, jobs.streaming_daily_receipts,
-                jobs.streaming_out_of_state_rows, jobs.streaming_candidate_totals, jobs.streaming_duplicate_alerts):
+                jobs.streaming_out_of_state_rows, jobs.streaming_candidate_totals, jobs.streaming_candidate_donor_state_totals,
+                jobs.streaming_duplicate_alerts):
         want = spark_rows(job(spark, sf0001))
         assert want
         if job is jobs.streaming_late_rows:  # any row of a record may stand for it
