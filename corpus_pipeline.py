@@ -14,8 +14,8 @@ from flowlens.llm.jobs import table, vocabulary_path
 from flowlens.llm.ngram_join import keep_first_of_each_group
 from flowlens.llm.piece_encoding import encoded
 from flowlens.llm.suffix_dedup import without_repeats
-from flowlens.llm.tables import stored
 from flowlens.llm.toxicity import without_toxic
+from flowlens.session import settled
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +56,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents`` in ``sf_dir`` and return the last stage's stored table."""
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"pipeline-{name}")
+        docs = settled(spark, f"pipeline-{name}", lambda: stage(spark, docs, sf_dir))
     return docs

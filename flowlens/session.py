@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job relies on; applied only where the session leaves them unset.
 RECOMMENDED_CONF = {
@@ -37,9 +39,16 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+#: Folders handed out while ``settled`` builds a result.
+_handed_out: ContextVar[list[str] | None] = ContextVar("handed_out", default=None)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the work root for one run of one job."""
-    return f"{work_root(spark)}/flowlens/{purpose}/{uuid.uuid4().hex}"
+    path = f"{work_root(spark)}/flowlens/{purpose}/{uuid.uuid4().hex}"
+    if (made := _handed_out.get()) is not None:
+        made.append(path)
+    return path
 
 
 def remove_work_dir(spark: SparkSession, path: str) -> None:
@@ -48,6 +57,21 @@ def remove_work_dir(spark: SparkSession, path: str) -> None:
     place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
 
 
+def settled(spark: SparkSession, purpose: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The stored result of ``build``; the folders that it took for intermediate tables are removed."""
+    result = new_work_dir(spark, purpose)
+    made: list[str] = []
+    before = _handed_out.set(made)
+    try:
+        frame = build()
+        frame.write.parquet(result)
+    finally:
+        _handed_out.reset(before)
+        for path in made:
+            remove_work_dir(spark, path)
+    return spark.read.schema(frame.schema).parquet(result)
+
+
 def ensure_conf(spark: SparkSession) -> None:
     for key, value in RECOMMENDED_CONF.items():
         if spark.conf.get(key, None) is None:
