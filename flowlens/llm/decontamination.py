@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.arrays import SIGNS, byte_rows, window_hashes, words
 
+#: Signs outside ASCII, and letters of scripts that are written without spaces, each of which is a word.
+SIGN, LETTER = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+", r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*)"
 SEED = 4
 COVERAGE = 0.5
 #: Text of benchmark items that is held in memory at once; larger benchmarks are joined block by block.
@@ -51,6 +53,11 @@ def tile_cover(item: np.ndarray, text: np.ndarray, least: int = SEED) -> int:
     return covered
 
 
+def plain_texts(texts: pa.Array) -> pa.Array:
+    """Texts in capitals, which unlike small letters have one form of sigma, with a space between all words."""
+    return pc.replace_substring_regex(pc.replace_substring_regex(pc.utf8_upper(texts), SIGN, " "), LETTER, r" \1 ")
+
+
 def _word_hashes(data: np.ndarray) -> np.ndarray:
     return words(data, SIGNS)[2]
 
@@ -61,7 +68,7 @@ class Seeds:
     def __init__(self, items: list[tuple[int, str]], size: int):
         self.size = size
         self.ids = [i for i, _ in items]
-        self.words = [_word_hashes(np.frombuffer(t.lower().encode(), np.uint8)) for _, t in items]
+        self.words = [_word_hashes(data) for data in byte_rows(plain_texts(pa.array([t for _, t in items], pa.string())))]
         grams = [window_hashes(w, min(size, max(len(w), 1))) for w in self.words]
         keys = np.concatenate([*grams, np.zeros(0, np.uint64)])
         order = np.argsort(keys, kind="stable")
@@ -92,7 +99,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = C
                       block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(doc_id, item_id, n_matched, n_words, coverage) for each document that holds enough of an item.
 
-    Words are compared in lower case without ASCII signs.  An item shorter than ``seed`` words has
+    Words are compared without case and signs; where a script has no spaces, each letter is a word.  An item shorter than ``seed`` words has
     to occur as a whole.  ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``; NULL texts and items without words match nothing; other columns are ignored.
     Benchmarks of any size are taken in blocks of ``block_bytes``, each against all documents.
@@ -117,7 +124,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
 
 
 def _found(seeds: Seeds, data: np.ndarray, coverage: float) -> Iterator[tuple[int, int, int]]:
-    """(item_id, n_matched, n_words) of each item that a text in lower case holds enough of."""
+    """(item_id, n_matched, n_words) of each item that a plain text holds enough of."""
     text = _word_hashes(data)
     for k in seeds.candidates(text, coverage):
         size = len(seeds.words[k])
@@ -130,7 +137,7 @@ def _matches(shared, coverage: float, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = Seeds(shared.value, seed)
         for batch in batches:
-            rows = [(doc_id.as_py(), *match) for doc_id, data in zip(batch.column("doc_id"), byte_rows(pc.utf8_lower(batch.column("text"))))
+            rows = [(doc_id.as_py(), *match) for doc_id, data in zip(batch.column("doc_id"), byte_rows(plain_texts(batch.column("text"))))
                     for match in _found(seeds, data, coverage)]
             yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], pa.int64()) for c in range(4)],
                                              ["doc_id", "item_id", "n_matched", "n_words"])
@@ -143,7 +150,7 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, coverage: float = C
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seeds = Seeds(shared.value, SEED)
             for batch in batches:
-                texts = byte_rows(pc.utf8_lower(batch.column("text")))
+                texts = byte_rows(plain_texts(batch.column("text")))
                 yield batch.filter(pa.array([next(_found(seeds, data, coverage), None) is None for data in texts], pa.bool_()))
         return run
 

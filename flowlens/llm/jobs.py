@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from flowlens.llm import (decontamination, html_text, language_id, ngram_join, passage_dedup, piece_encoding, suffix_dedup, token_counts, toxicity,
                           vector_dedup)
 
+from flowlens.session import settled
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -25,17 +27,17 @@ def vocabulary_path(name: str) -> str:
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by a 3-word shingle similarity of 0.9 or more."""
-    return ngram_join.ngram_components(table(spark, tables_dir, "documents"), n=3, percent=90)
+    return settled(spark, "similar-documents", lambda: ngram_join.ngram_components(table(spark, tables_dir, "documents"), n=3, percent=90))
 
 
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without byte strings of length 100 that occur earlier."""
-    return suffix_dedup.repeat_digests(table(spark, tables_dir, "documents"))
+    return settled(spark, "repeated-strings", lambda: suffix_dedup.repeat_digests(table(spark, tables_dir, "documents")))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without 50-word passages of earlier documents."""
-    return passage_dedup.passage_digests(table(spark, tables_dir, "documents"))
+    return settled(spark, "repeated-passages", lambda: passage_dedup.passage_digests(table(spark, tables_dir, "documents")))
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,10 +71,10 @@ def document_pieces(spark: SparkSession, tables_dir: str, model: str | None = No
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from labels of four fifths of them, with a mark on the others."""
     docs = table(spark, tables_dir, "documents")
-    lexicon = toxicity.learn_lexicon(docs.where(~toxicity.held_out()), table(spark, tables_dir, "labels"))
+    lexicon = toxicity.learn_lexicon(docs.where(~toxicity.held_out()), table(spark, tables_dir, "labels").where(~toxicity.held_out()))
     return toxicity.toxicity_scores(docs, lexicon).select("doc_id", toxicity.held_out().alias("held_out"), "score", "predicted")
 
 
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of vectors with the same label linked by a cosine of 0.98 or more."""
-    return vector_dedup.vector_components(table(spark, tables_dir, "embeddings"), least_cosine=0.98)
+    return settled(spark, "similar-vectors", lambda: vector_dedup.vector_components(table(spark, tables_dir, "embeddings"), least_cosine=0.98))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.llm.arrays import LOWER, byte_rows, grouped, least_connected, list_rows, mixed, window_hashes, words
-from flowlens.llm.tables import stored
+from flowlens.llm.tables import stored, with_own_ids
 from flowlens.operators.graph import connected_components
 
 BANDS = 50
@@ -172,10 +172,12 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80, tile_rows:
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
+@with_own_ids
 def keep_first_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without near copies: of each component only the document with the smallest id stays.
 
-    Rows with a NULL id stay; so do texts without words.
+    Texts without words stay.  Rows with the same id, or without one, are documents of their own, so a row
+    that is listed twice stays once.
     """
     copies = ngram_components(docs, n, percent).where("component_id != doc_id").select("doc_id")
     return docs.join(copies.distinct(), "doc_id", "left_anti").select(*docs.columns)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.anchors import by_document, shared_runs
 from flowlens.llm.arrays import byte_rows, covered, grouped, list_rows, runs, window_hashes
-from flowlens.llm.tables import stored
+from flowlens.llm.tables import stored, with_own_ids
 
 LENGTH = 100
 GRAM = 36
@@ -172,12 +172,14 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
+@with_own_ids
 def repeat_digests(docs: DataFrame, length: int = LENGTH, most_pieces: int = MOST_PIECES) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256 of what repeat removal leaves.
 
     A byte goes if a string of ``length`` bytes that covers it also starts earlier: in a document
-    with a smaller doc_id, or further ahead in the same one.  NULL texts count as empty.  ``docs``
-    needs a unique ``doc_id`` and ``text``; other columns are ignored; no rows give no rows.
+    with a smaller doc_id, or further ahead in the same one.  NULL texts count as empty.  Rows with
+    the same ``doc_id`` are different documents, of which one comes first.  ``docs`` needs ``doc_id``
+    and ``text``; other columns are ignored; no rows give no rows.
     """
     texts = _texts(docs)
     removed = by_document(repeated_strings(texts.where("doc_id is not null"), length, most_pieces), "removed")
@@ -185,11 +187,13 @@ def repeat_digests(docs: DataFrame, length: int = LENGTH, most_pieces: int = MOS
         _digests(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
+@with_own_ids
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with the strings removed that ``repeat_digests`` counts; the first copy stays.
 
     All other columns are kept, and ``n_chars``, if there is one, follows the new text.  A character
-    is removed only if all of its bytes are.  NULL texts stay NULL.
+    is removed only if all of its bytes are.  NULL texts stay NULL.  Of a row that is listed twice the
+    second copy loses its text.
     """
     removed = by_document(repeated_strings(_texts(docs).where("doc_id is not null"), length), "removed")
     texts = docs.select("doc_id", "text").join(removed, "doc_id").mapInArrow(_kept_texts(length), "doc_id long, text string")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +34,25 @@ def drawn(frame: DataFrame, by: str, most: int) -> DataFrame:
     return frame.orderBy(draw).limit(most)
 
 
+def with_own_ids(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Lets ``job`` take every row for a document of its own, also where ``doc_id`` is missing or repeated.
+
+    Such a table is stored once with new ids in the order of the given ones, rows without an id first,
+    and the given ids are put back afterwards.  ``job`` gives one row per document at most and keeps ``doc_id``.
+    """
+    @wraps(job)
+    def run(docs: DataFrame, *args, **more) -> DataFrame:
+        if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+            return job(docs, *args, **more)
+        order = ["doc_id", F.xxhash64("text")]
+        rows = stored(docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("__row", F.monotonically_increasing_id()), "numbered")
+        result = job(rows.withColumn("doc_id", F.col("__row")).drop("__row"), *args, **more)
+        given = rows.select("__row", F.col("doc_id").alias("__given"))
+        back = result.join(given, F.col("doc_id") == F.col("__row")).withColumn("doc_id", F.col("__given"))
+        return back.select(*result.columns)
+    return run
+
+
 class Scratch:
     """The intermediate tables of one operator, removed when its result is stored."""
 

@@ -144,6 +144,8 @@ def logistic_fit(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Lexicon:
     """Fit weights on at most ``sample`` labelled texts, drawn by a hash of their ids.
 
+    Every label counts, so leave out those of documents that measure the result.
+
     Without toxic or without clean texts the built-in entries and weights are used.
     """
     chosen = (labels.where("toxic is not null and doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
@@ -198,7 +200,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents that score 0.5 or more; all columns stay."""
-    lexicon = learn_lexicon(docs.where(~held_out()), labels)
+    lexicon = learn_lexicon(docs.where(~held_out()), labels.where(~held_out()))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = lexicon.automaton()

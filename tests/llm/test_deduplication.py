@@ -76,6 +76,17 @@ def test_hot_anchors_change_no_result(spark, monkeypatch):
     assert by_id(passages, "n_words", "n_removed", "kept_sha256") == kept_after_passages(docs)
 
 
+def test_rows_with_the_same_id(spark):
+    text, other = "one of many words " * 30, "another text about it " * 30
+    text, other = (" ".join(f"{w}{k}" for k, w in enumerate(t.split())) for t in (text, other))
+    docs = spark.createDataFrame([(5, text, 1), (5, text, 1), (5, other, 2), (None, other, 3), (2, "short", 4), (2, "short", 4)], "doc_id long, text string, part int")
+    assert sorted(r.part for r in ngram_join.keep_first_of_each_group(docs).collect()) == [1, 3, 4]
+    kept = suffix_dedup.without_repeats(docs).collect()
+    assert sorted((r.part, r.text) for r in kept) == [(1, ""), (1, text), (2, ""), (3, other), (4, "short"), (4, "short")]
+    assert sorted((str(r.doc_id), r.n_removed) for r in suffix_dedup.repeat_digests(docs).collect()) == sorted(
+        [("5", 0), ("5", len(text)), ("5", len(other)), ("None", 0), ("2", 0), ("2", 0)])
+
+
 def test_empty_tables(spark):
     docs = frame(spark, {1: "a"}).limit(0)
     for job in (ngram_join.ngram_components, ngram_join.keep_first_of_each_group, suffix_dedup.repeat_digests,

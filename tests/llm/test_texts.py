@@ -4,9 +4,10 @@ import os
 import random
 
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from flowlens.llm import decontamination, html_text, language_id, piece_encoding, token_counts, toxicity
+from flowlens.llm import decontamination, html_text, jobs, language_id, piece_encoding, token_counts, toxicity
 
 from samples import by_id, copies_and_overlaps, frame, words
 
@@ -28,6 +29,41 @@ def test_benchmark_passages_are_found_in_any_order(spark):
     assert decontamination.without_benchmark(frame(spark, docs), items.limit(0)).count() == len(docs)
 
 
+def plain_cover(item: list[str], text: list[str], least: int) -> int:
+    """Greedy string tiling by comparing every pair of places."""
+    item, text, covered = [*item], [*text], 0
+    while True:
+        best = (0, 0, 0)
+        for a in range(len(item)):
+            for b in range(len(text)):
+                n = 0
+                while a + n < len(item) and b + n < len(text) and item[a + n] == text[b + n] is not None:
+                    n += 1
+                best = max(best, (n, -a, -b))
+        n, a, b = best[0], -best[1], -best[2]
+        if n < least:
+            return covered
+        item[a:a + n], text[b:b + n] = [None] * n, [False] * n
+        covered += n
+
+
+def test_tiling_equals_a_plain_one_in_any_script(spark):
+    # texts made up for the test, as lists of words or letters, with reordered and broken passages
+    draw, docs, items, want = random.Random(8), {}, [], set()
+    scripts = {"latin": ([f"wort{k}é" for k in range(60)], " "), "greek": (["".join(draw.choices("αβγδεσ", k=5)) + "ς" for _ in range(60)], " "), "chinese": ([chr(0x4E00 + k) for k in range(60)], "")}
+    for s, (letters, between) in enumerate(scripts.values()):
+        item = draw.choices(letters, k=24)
+        items.append((s, between.join(item).upper() + "。"))
+        for k in range(12):
+            cut = draw.randrange(3, 20)
+            text = draw.choices(letters, k=10) + item[cut:] + draw.choices(letters, k=k) + item[:cut - k % 3] + draw.choices(letters, k=5)
+            docs[100 * s + k] = "“" + between.join(text) + "”"
+            if (n := plain_cover([w.upper() for w in item], [w.upper() for w in text], 4)) >= 12:
+                want.add((100 * s + k, s, n, 24))
+    got = decontamination.benchmark_matches(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string"))
+    assert {tuple(r[:4]) for r in got.collect()} == want and len(want) > 20
+
+
 def test_page_text_without_what_stands_around_it(spark):
     def page(body: str, extra: str = "") -> str:
         return (f"<html><head><title>T</title><style>p {{}}</style></head><body><nav><a href='/'>Home</a></nav><div class='cookie-notice'>Accept?</div>"
@@ -66,6 +102,28 @@ def test_whole_articles_in_marked_frames(spark):
     assert got == {k: f"Title\nLead\n{long.strip()}" for k in range(len(pages))}
 
 
+def test_article_parts_stay_and_foreign_parts_go(spark, monkeypatch):
+    # pages made up for the test
+    long = ("and more words " * 40).strip()
+    pages = {
+        f"<article><div class='entry-header'><h1>Title</h1></div><p>{long}</p></article>": f"Title\n{long}",
+        f"<main><header><h1>Title</h1></header><p>{long}</p></main>": f"Title\n{long}",
+        f"<article><div><header><h1>Title</h1></header></div><p>{long}</p></article>": f"Title\n{long}",
+        f"<article><p>{long}</p><section id='related-work'><p>Kept</p></section><section class='related-posts'><p>Gone</p></section></article>": f"{long}\nKept",
+        f"<article><p>{long} <button>Share now</button>end</p><label>Stray</label><p class='advert'>Buy now</p><p>Last</p></article>": f"{long} end\nLast",
+        f"<article><p title=it's>First</p><p>{long} <a href=x'y>link</a></p></article>": f"First\n{long} link",
+        f"<body class=comments-open><article>{long}</article><ol class=comment-list><li>Me too<li>No</ol></body>": long,
+        f"<article><p>a<p class=ad>Gone<p>{long} 1 < 2 > 0</article>": f"a\n{long} 1 < 2 > 0",
+        "<p>" + "x" * 2_000_000 + "<": "x" * 2_000_000 + "<",
+    }
+    rows = [(k, f"http://{k}.example/", page) for k, page in enumerate(pages)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "'own' as host", "'own' as path", "'own' as part")
+    assert by_id(html_text.main_texts(table), "text") == dict(enumerate(pages.values()))
+    monkeypatch.setattr(html_text, "MAX_PATHS", 1)  # as with more hosts than are sent to every task
+    assert by_id(html_text.main_texts(table), "text") == dict(enumerate(pages.values()))
+    assert html_text.main_texts(table.limit(0)).count() == 0
+
+
 def test_token_counts_equal_the_library(spark):
     docs = copies_and_overlaps() | ODD
     library = Tokenizer.from_file(VOCABULARY)
@@ -122,3 +180,27 @@ def test_toxic_texts_and_exceptions(spark):
     assert all(got[i][1] == (i >= 200) for i in range(260))
     assert [got[i][1] for i in range(900, 905)] == [0, 0, 1, 1, 0] and all(0 <= s <= 1 for s, _ in got.values())
     assert toxicity.without_toxic(frame(spark, docs), labels.limit(0)).where("doc_id between 902 and 904").count() == 1
+
+
+def test_labels_of_held_out_documents_are_not_used(spark, tmp_path):
+    # texts and labels made up for the test
+    texts = _sentences("ka to mi ren sol", 300, 1)
+    docs = dict(enumerate(f"{t} zorgblat" if i % 3 == 0 else t for i, t in enumerate(texts)))
+    frame(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    scores = []
+    for flipped in (False, True):
+        labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in docs], "doc_id long, toxic int")
+        if flipped:
+            labels = labels.withColumn("toxic", F.when(toxicity.held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic")))
+        labels.write.mode("overwrite").parquet(f"{tmp_path}/labels.parquet")
+        scores.append(by_id(jobs.document_toxicity(spark, str(tmp_path)), "held_out", "score"))
+    assert scores[0] == scores[1] and any(held for held, _ in scores[0].values())
+
+
+def test_tables_without_documents(spark):
+    docs = frame(spark, {1: "a"}).limit(0)
+    items = spark.createDataFrame([(1, "some item text here")], "item_id long, text string")
+    lexicon = toxicity.learn_lexicon(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    for result in (decontamination.benchmark_matches(docs, items), language_id.languages(docs, None), token_counts.token_counts(docs, VOCABULARY),
+                   piece_encoding.encoded(docs, MODEL), toxicity.toxicity_scores(docs, lexicon)):
+        assert result.collect() == []
