@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.expressions import BUCKET_COLUMNS
 from flowlens.operators import sketches
 from flowlens.operators.relational import bounded_count
-from flowlens.plans import audits, dimensions, donor_matching, facts, identity, models, publishing, receipts, reports
+from flowlens.plans import audits, compliance, dimensions, donor_matching, facts, history, identity, models, publishing, receipts, reports
 from flowlens.session import ensure_conf, new_work_dir
 from flowlens.sources import bulk_lines, store
 from flowlens.sources.named import named_table
@@ -171,6 +172,19 @@ def candidate_leaderboard_rank(spark: SparkSession, tables_dir: str,
     return reports.candidate_leaderboard_rank(candidate_totals(spark, tables_dir, offices))
 
 
+def earmark_credited_leaderboard(spark: SparkSession, tables_dir: str, offices: Sequence[str] | None = ("S",)) -> DataFrame:
+    """Candidates by out-of-state donors, with gifts through conduits credited to the committees they were meant for."""
+    con, cand = _read(spark, tables_dir, "contributions", "candidates")
+    passed_on = facts.out_of_state_rows(con.withColumn("cmte_id", F.coalesce("other_id", "cmte_id")), cand, offices)
+    return reports.credited_leaderboard(candidate_totals(spark, tables_dir, offices), reports.candidate_totals(passed_on))
+
+
+def published_figures_history(spark: SparkSession, tables_dir: str, offices: Sequence[str] | None = ("S",)) -> DataFrame:
+    """Each candidate's out-of-state figures at the end of every month in which records were loaded."""
+    con, cand = _read(spark, tables_dir, "contributions", "candidates")
+    return history.published_figures_history(con, cand, offices)
+
+
 def out_of_state_share_by_candidate(spark: SparkSession, tables_dir: str,
                                     offices: Sequence[str] | None = ("S",)) -> DataFrame:
     con, cand = _read(spark, tables_dir, "contributions", "candidates")
@@ -455,6 +469,16 @@ def upsert_contribution_lines(spark: SparkSession, tables_dir: str, batch_ts: dt
     return store.read_current(spark, out_dir, "contributions")
 
 
+def contribution_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each contribution record, stored as the named table ``contribution_version_history``.
+
+    A further run over the same tables reads the stored history.
+    """
+    con, lines = _read(spark, tables_dir, "contributions", "contribution_lines")
+    return named_table(spark, "contribution_version_history", tables_dir, ["contributions", "contribution_lines"], {},
+                       lambda: history.contribution_version_history(con, bulk_lines.parsed_records(bulk_lines.classify_lines(lines))))
+
+
 def batch_impact_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How merging the raw lines would change each candidate's out-of-state donors and money; nothing is merged."""
     con, cand, lines = _read(spark, tables_dir, "contributions", "candidates", "contribution_lines")
@@ -585,15 +609,22 @@ def donor_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity.donor_identity_clusters(con)
 
 
+def excess_contributions(spark: SparkSession, tables_dir: str, limit: Decimal = compliance.LIMIT) -> DataFrame:
+    """People who gave one candidate's committee more than the legal limit for one election."""
+    con, cand = _read(spark, tables_dir, "contributions", "candidates")
+    return compliance.excess_contributions(con, cand, identity.donor_identity_clusters(con), limit)
+
+
 def resolved_donor_counts_by_candidate(spark: SparkSession, tables_dir: str,
                                        offices: Sequence[str] | None = ("S",)) -> DataFrame:
     """Out-of-state donors per candidate group counted two ways: by the exact donor key, and by
     resolved identity (records linked by normalized name with ZIP area or employer)."""
-    con, cand = _read(spark, tables_dir, "contributions", "candidates")
+    (con,) = _read(spark, tables_dir, "contributions")
     clusters = identity.donor_identity_clusters(con)
-    rows = facts.out_of_state_rows(con, cand, offices, wide=True,
-                                   extra=["transaction_dt", "transaction_pgi", "entity_tp"])
-    return identity.resolved_donor_counts(rows, identity.record_clusters(con, clusters), reports.CANDIDATE_KEYS)
+    rows = _rows(spark, tables_dir, offices, extra=FACT_EXTRAS)
+    # clusters are made of all records, but only those of the reported filers are looked up in them
+    reported = con.join(rows.select(F.col("filer_id").alias("cmte_id")).distinct(), "cmte_id", "left_semi")
+    return identity.resolved_donor_counts(rows, identity.record_clusters(reported, clusters), reports.CANDIDATE_KEYS)
 
 
 # ---- learned and statistical jobs -----------------------------------------------------------

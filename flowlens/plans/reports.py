@@ -160,6 +160,14 @@ def totals_change(before: DataFrame, after: DataFrame) -> DataFrame:
     return g.select(*CANDIDATE_KEYS, *(f"{v}_{part}" for v in values for part in ("before", "after", "change")))
 
 
+def credited_leaderboard(direct: DataFrame, credited: DataFrame) -> DataFrame:
+    """Candidate groups with their figures and rank without and with the gifts that conduits passed on to them."""
+    both = totals_change(direct, credited).select(
+        *CANDIDATE_KEYS, F.col("donors_before").alias("direct_donors"), F.col("donors_after").alias("donors"),
+        F.col("contributions_before").alias("direct_contributions"), F.col("contributions_after").alias("contributions"))
+    return dense_rank_bounded(dense_rank_bounded(both, [F.desc("direct_donors")], "direct_rank"), [F.desc("donors")])
+
+
 def candidate_leaderboard_rank(totals: DataFrame) -> DataFrame:
     """Dense rank of candidate groups by donors, most first; one row per candidate group."""
     t = totals.select(*CANDIDATE_KEYS, "donors", "contributions")
