@@ -42,8 +42,9 @@ def named_table(spark: SparkSession, name: str, tables_dir: str, inputs: Sequenc
     state = files_fingerprint(spark, [table_path(tables_dir, i) for i in inputs])
     made_of = json.dumps([state, dict(settings)], sort_keys=True)
     place = f"{root or work_root(spark) + '/flowlens/named'}/{name}/{hashlib.sha256(made_of.encode()).hexdigest()[:32]}"
-    if store.current_version(spark, place) is None:
+    if (current := store.current_version(spark, place)) is None:
         store.publish(spark, place, [(name, lambda _: build())], note=made_of)
-    table = store.read_current(spark, place, name)
+        current = store.current_version(spark, place)
+    table = spark.read.parquet(store.data_path(place, current[0], name))
     table.createOrReplaceTempView(name)
     return table

@@ -20,7 +20,6 @@ from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 MANIFEST_SCHEMA = "version string, table_name string, rows bigint, note string"
 
@@ -56,11 +55,11 @@ def current_version(spark: SparkSession, root: str) -> tuple[str, dict[str, int]
     m = read_manifest(spark, root)
     if m is None:
         return None
-    latest = m.agg(F.max("version").alias("v")).first()
-    if latest is None or latest["v"] is None:
+    records = m.collect()
+    if not records:
         return None
-    v = latest["v"]
-    rows = m.where(F.col("version") == v).collect()
+    v = max(r["version"] for r in records)
+    rows = [r for r in records if r["version"] == v]
     return v, {r["table_name"]: r["rows"] for r in rows}, next((r["note"] for r in rows if r["note"]), None)
 
 
