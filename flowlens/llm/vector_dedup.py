@@ -1,9 +1,9 @@
 """Near-duplicate vectors by spherical k-means cells and blocked cosine products.
 
 Centres are fitted per label and length on a bounded sample.  Every vector is assigned to its nearest
-centre's cell, and visits each cell whose border with its own lies within the largest linked angle,
-as a partner may have fallen on the other side.  Products are taken within cells only.  A partner
-in another cell lies beyond that border, so every link is found.  Of two cells only one is visited
+centre's cell, and visits each cell whose border with its own and whose outermost vector lie within the
+largest linked angle, as a partner may have fallen there.  Products are taken within cells only.  A partner
+in another cell lies beyond that border and no further out than that vector, so every link is found.  Of two cells only one is visited
 from the other, and a link found there counts for both vectors.  Crowded cells are cut into tiles of
 bounded size.  Equal vectors are one row with a weight.
 """
@@ -44,7 +44,22 @@ def centres(vectors: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
     return found
 
 
-def _cells(found: dict[tuple[int, int], np.ndarray], angle: float):
+def _radii(found: dict[tuple[int, int], np.ndarray]):
+    """Per batch, the largest angle between a centre and the vectors of its cell."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            widest: dict[tuple[int, int, int], float] = {}
+            for label, vector in zip(batch.column("label").to_numpy(), list_rows(batch.column("vector"))):
+                if (middle := found.get((label, len(vector)))) is not None:
+                    cosine = middle @ (vector / np.linalg.norm(vector))
+                    own = (int(label), len(vector), int(np.argmax(cosine)))
+                    widest[own] = max(widest.get(own, 0.0), math.acos(min(1.0, max(-1.0, cosine[own[2]]))))
+            yield pa.RecordBatch.from_arrays([*(pa.array([k[c] for k in widest], pa.int64()) for c in range(3)), pa.array(widest.values(), pa.float64())],
+                                             ["label", "length", "cell", "radius"])
+    return run
+
+
+def _cells(found: dict[tuple[int, int], np.ndarray], radii: dict[tuple[int, int], np.ndarray], angle: float):
     """Own cell first, then the cells that may hold partners within ``angle``."""
     reach = math.sin(min(angle, math.pi / 2))
 
@@ -61,6 +76,7 @@ def _cells(found: dict[tuple[int, int], np.ndarray], angle: float):
                 own = int(np.argmax(cosine))
                 # the border of two cells is the plane through 0 at right angles to the line between their centres
                 near = cosine[own] - cosine <= reach * apart[label, len(vector)][own] + 1e-6
+                near &= np.arccos(np.clip(cosine, -1, 1)) <= radii[label, len(vector)] + angle + 1e-6
                 # of each two cells the one with the higher number is visited if their sum is even, else the other
                 cells.append([own, *(int(k) for k in np.flatnonzero(near) if k != own and (k > own) == ((k + own) % 2 == 0))])
             yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("label"), batch.column("weight"),
@@ -118,7 +134,12 @@ def vector_components(vectors: DataFrame, least_cosine: float = 0.98, sample: in
         own = unit(np.array(own))
         found[kind] = centres(own, max(1, min(len(own) // 8, round(total * len(own) / min(sample, total) / cell_rows))))
 
-    placed = distinct.mapInArrow(_cells(found, math.acos(least_cosine)), "vec_id long, label long, weight long, vector array<double>, cells array<int>")
+    radii = {kind: np.zeros(len(middle)) for kind, middle in found.items()}
+    widest = distinct.mapInArrow(_radii(found), "label long, length long, cell long, radius double").groupBy("label", "length", "cell").agg(F.max("radius"))
+    for label, length, cell, radius in widest.collect():  # a row for each cell
+        radii[label, length][cell] = radius
+
+    placed = distinct.mapInArrow(_cells(found, radii, math.acos(least_cosine)), "vec_id long, label long, weight long, vector array<double>, cells array<int>")
     placed = placed.select("*", F.posexplode("cells").alias("visit", "cell")).drop("cells").withColumn("length", F.size("vector"))
     where = ["label", "length", "cell"]
     # a vector is compared as a row in its own cell and as a column there and in every cell it visits;
