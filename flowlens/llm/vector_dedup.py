@@ -24,8 +24,9 @@ from flowlens.operators.graph import connected_components
 
 #: Vectors that the centres are fitted on at most, over all labels.
 SAMPLE = 20_000
-CELL_ROWS = 1024
-TILE_ROWS = 2048
+CELL_ROWS = 4096
+#: Vectors that are compared in one task at once, and rows of their products that are held at once.
+TILE_ROWS, BLOCK_ROWS = 8192, 512
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -95,13 +96,17 @@ def _products(least_cosine: float):
                 ids, weight = tile.column("vec_id").to_numpy(), tile.column("weight").to_numpy()
                 row, column, guest = (tile.column(c).to_numpy(zero_copy_only=False) for c in ("as_row", "as_column", "guest"))
                 vectors = unit(np.stack(list_rows(tile.column("vector").combine_chunks())))
-                link = vectors @ vectors.T >= least_cosine
-                np.fill_diagonal(link, False)
-                link &= row[:, None] & column[None, :]
-                left, right = np.nonzero(link)
-                least = least_connected(len(ids), left, right)
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(link @ weight + guest * (weight @ link)), pa.array(ids[least])],
-                                                 ["vec_id", "links", "least_id"])
+                links, pairs = np.zeros(len(ids), np.int64), [np.zeros((2, 0), np.int64)]
+                for first in range(0, len(ids), BLOCK_ROWS):
+                    left, right = np.nonzero(vectors[first:first + BLOCK_ROWS] @ vectors.T >= least_cosine)
+                    left += first
+                    linked = (left != right) & row[left] & column[right]
+                    left, right = left[linked], right[linked]
+                    np.add.at(links, left, weight[right])
+                    np.add.at(links, right, guest[right] * weight[left])
+                    pairs.append(np.stack([left, right]))
+                least = least_connected(len(ids), *np.concatenate(pairs, axis=1))
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links), pa.array(ids[least])], ["vec_id", "links", "least_id"])
     return run
 
 
