@@ -10,7 +10,8 @@ every two documents.  Only blocks of rows that can hold a link are multiplied:
    below ``MISSED``.
 3. A block is cut into tiles of a bounded number of rows; each tile sums its
    overlap counts over column blocks and discards pairs that are below the
-   bound given by their sizes.
+   bound given by their sizes.  The tiles of a large block share some rows, through which
+   near copies of one text all meet; only rows that are still apart are compared across tiles.
 
 Every tile returns links that span its groups rather than all pairs, and
 connected components over these links give the result.
@@ -18,12 +19,11 @@ connected components over these links give the result.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.llm.arrays import LOWER, byte_rows, grouped, least_connected, list_rows, mixed, window_hashes, words
@@ -33,6 +33,8 @@ from flowlens.operators.graph import connected_components
 BANDS = 50
 MISSED = 1e-8
 TILE_ROWS = 2048
+#: Documents of a large block, about, that all of its tiles share.
+PIVOTS = 64
 COLUMN_BLOCK = 8192
 
 
@@ -132,6 +134,45 @@ def _links(percent: int):
     return run
 
 
+def _cut_blocks(blocks: DataFrame, tile_rows: int) -> DataFrame:
+    """(doc_id, component, size, cuts, cut, pivot): candidate blocks dealt into cuts of ``tile_rows`` documents.
+
+    A few documents of each large block are pivots, which are compared with every cut.
+    """
+    sizes = blocks.groupBy("component").agg(F.count("*").alias("size")).withColumn("cuts", F.ceil(F.col("size") / tile_rows))
+    return blocks.join(sizes, "component").select(
+        F.col("id").alias("doc_id"), "component", "size", "cuts", F.pmod(F.xxhash64("id"), F.col("cuts")).alias("cut"),
+        (F.pmod(F.xxhash64("id", F.lit(1)), F.ceil(F.col("size") / PIVOTS)) == 0).alias("pivot"))
+
+
+def _tiles(cut: str, cuts: str, everywhere: str) -> Column:
+    """The tiles of a document: that of its own cut, or all of its block."""
+    last = F.when(F.col(everywhere), F.col(cuts) - 1).otherwise(F.col(cut))
+    first = F.when(F.col(everywhere), F.lit(0)).otherwise(F.col(cut))
+    return F.transform(F.sequence(first.cast("long"), last.cast("long")), lambda k: F.xxhash64("component", k))
+
+
+def _apart(placed: DataFrame, components: DataFrame, tile_rows: int) -> DataFrame:
+    """(doc_id, tiles) for large blocks that are not connected yet: all documents against those outside the largest part.
+
+    Two documents of different parts are never both in the largest one, so every such pair shares a tile.
+    """
+    part = F.coalesce(components["component"], F.col("doc_id"))
+    parts = placed.join(components, F.col("doc_id") == F.col("id"), "left").select("doc_id", placed["component"].alias("block"), "size", part.alias("part"))
+    largest = parts.groupBy("block", "part").count().groupBy("block").agg(F.max(F.struct("count", "part")).alias("most"))
+    outside = parts.join(largest.select("block", F.col("most.part").alias("main"), F.col("most.count").alias("held")), "block").where("held < size")
+    half = max(1, tile_rows // 2)
+    rows, columns = F.ceil(F.col("size") / half), F.ceil((F.col("size") - F.col("held")) / half)
+    own_row, own_column = F.pmod(F.xxhash64("doc_id"), rows), F.pmod(F.xxhash64("doc_id", F.lit(2)), columns)
+
+    def tile(row: Column, column: Column) -> Column:
+        return F.xxhash64("block", row.cast("long"), column.cast("long"), F.lit("apart"))
+
+    along = F.transform(F.sequence(F.lit(0).cast("long"), columns - 1), lambda k: tile(own_row, k))
+    across = F.transform(F.sequence(F.lit(0).cast("long"), rows - 1), lambda k: tile(k, own_column))
+    return outside.select("doc_id", F.when(F.col("part") == F.col("main"), along).otherwise(F.array_distinct(F.concat(along, across))).alias("tiles"))
+
+
 def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id, over links of Jaccard similarity >= percent / 100.
 
@@ -147,24 +188,28 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80, tile_rows:
     classes = stored(profiles.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first_id")), "ngram-classes")
 
     rows = profiles.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    in_band = rows.select("doc_id", F.explode("bands").alias("band")).withColumn(
-        "hub", F.min("doc_id").over(Window.partitionBy("band")))
-    near = in_band.where("hub != doc_id").select(F.col("hub").alias("src"), F.col("doc_id").alias("dst")).distinct()
+    in_band = rows.select("doc_id", F.explode("bands").alias("band"))
+    hubs = in_band.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last").drop("last")
+    near = in_band.join(hubs, "band").where("hub != doc_id").select(F.col("hub").alias("src"), F.col("doc_id").alias("dst")).distinct()
     blocks = connected_components(None, near)
 
-    cuts = blocks.groupBy("component").agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("cuts"))
-    own = F.pmod(F.xxhash64("id"), F.col("cuts"))
-    tiles = blocks.join(cuts, "component").select(
-        F.col("id").alias("doc_id"),
-        F.transform(F.sequence(F.lit(0), F.col("cuts") - 1), lambda other: F.xxhash64(
-            "component", F.least(own, other.cast("long")), F.greatest(own, other.cast("long")))).alias("tiles"))
-    # the list of documents to compare grows with the corpus, so it is never broadcast
-    links = (texts.join(tiles.hint("merge"), "doc_id")
-             .mapInArrow(_with_shingles(n), "doc_id long, tiles array<long>, grams array<long>")
-             .select("doc_id", F.explode("tiles").alias("tile"), "grams")
-             .repartition("tile").sortWithinPartitions("tile")
-             .mapInArrow(_links(percent), "src long, dst long"))
+    def compared(tiles: DataFrame) -> DataFrame:
+        """Links within tiles, given as (doc_id, tiles)."""
+        # the list of documents to compare grows with the corpus, so it is never broadcast
+        return (texts.join(tiles.hint("merge"), "doc_id")
+                .mapInArrow(_with_shingles(n), "doc_id long, tiles array<long>, grams array<long>")
+                .select("doc_id", F.explode("tiles").alias("tile"), "grams")
+                .repartition("tile").sortWithinPartitions("tile")
+                .mapInArrow(_links(percent), "src long, dst long"))
+
+    placed = _cut_blocks(blocks, tile_rows)
+    links = compared(placed.select("doc_id", _tiles("cut", "cuts", "pivot").alias("tiles")))
     components = connected_components(None, links)
+    # a large block whose cuts have all met through their pivots needs no more comparisons
+    apart = stored(_apart(placed.where("cuts > 1"), components, tile_rows), "ngram-apart")
+    if not apart.isEmpty():
+        met = components.where("id != component").select(F.col("component").alias("src"), F.col("id").alias("dst"))
+        components = connected_components(None, met.union(compared(apart)))
 
     named = classes.join(components.withColumnRenamed("id", "first_id"), "first_id", "left").select(
         *same_set, F.coalesce("component", "first_id").alias("component_id"))

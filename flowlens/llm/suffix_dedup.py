@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.llm.anchors import by_document, shared_runs
-from flowlens.llm.arrays import byte_rows, covered, grouped, list_rows, runs, window_hashes
+from flowlens.llm.arrays import byte_rows, covered, grouped, runs, window_hashes
 from flowlens.llm.tables import stored, with_own_ids
 
 LENGTH = 100

@@ -7,7 +7,7 @@ import pytest
 from flowlens.llm import anchors, ngram_join, passage_dedup, suffix_dedup, vector_dedup
 
 from brute_force import jaccard_components, kept_after_passages, kept_after_repeats, vector_components
-from samples import by_id, copies_and_overlaps, frame
+from samples import by_id, copies_and_overlaps, frame, words
 
 
 @pytest.mark.parametrize("n, percent, tile_rows", [(3, 90, 2048), (5, 80, 8)])
@@ -17,6 +17,17 @@ def test_ngram_groups(spark, n, percent, tile_rows):
     assert by_id(got, "n_shingles", "component_id") == jaccard_components(docs, n, percent)
 
 
+def test_large_groups_with_parts_that_stay_apart(spark, monkeypatch):
+    # one template with a word of its own in most texts, and halves that are similar to some of them only
+    monkeypatch.setattr(ngram_join, "PIVOTS", 3)
+    base, other = words(70, 60), words(71, 60)
+    docs = {k: " ".join([*base[:k % 50], f"own{k}", *base[k % 50 + 1:]]) for k in range(150)}
+    docs |= {200 + k: " ".join(base[:60 - k] + other[:k]) for k in range(60)}
+    for percent in (60, 90):
+        got = ngram_join.ngram_components(frame(spark, docs), 3, percent, tile_rows=10)
+        assert by_id(got, "n_shingles", "component_id") == jaccard_components(docs, 3, percent)
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = copies_and_overlaps()
     got = ngram_join.keep_first_of_each_group(frame(spark, docs))
