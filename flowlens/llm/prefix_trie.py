@@ -3,16 +3,19 @@
 Identical conversations are counted first.  The distinct ones are sorted and dealt into ranges of
 bounded size.  Each range packs its turns into a double-array trie and walks it: from node ``s`` the
 turn with number ``c`` leads to ``t = BASE[s] + c`` if ``CHECK[t] = s``.  Only beginnings of a range's
-first and last conversation can also occur in other ranges.  These few upper nodes are merged over all ranges.
+first and last conversation can also occur in other ranges.  These few upper nodes are merged over
+neighbouring ranges, tier by tier: what lies inside a row of ranges is complete, its own borders go on to the next tier.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,8 @@ from flowlens.operators.relational import sized_broadcast
 
 #: Turns of distinct conversations that one range holds.
 RANGE_TURNS = 200_000
+#: Neighbouring ranges whose upper nodes are merged at once.
+MERGED_RANGES = 32
 #: Conversation ids that are joined at once before their digest is taken in order.
 ID_BLOCK = 4096
 #: Places that are tried for the children of a node before the arrays grow.
@@ -28,8 +33,9 @@ TRIES = 1 << 16
 NO_IDS = hashlib.sha256().hexdigest()
 
 NODE = "conv_id long, depth long, parent_conv_id long, n_convs long, n_children long, n_leaves long, saved_tokens long, ends_sha256 string"
-#: ``shared`` names a node that other ranges may have too, ``above`` the parent if it is such a node.
-PART = f"{NODE}, size long, shared string, above string"
+#: ``shared`` names a node that other ranges may have too, ``above`` the parent if it is such a node.  A node on the path of
+#: the ``first`` or ``last`` conversation of the range ``place`` is ``open`` until all ranges that have it are merged.
+PART = f"{NODE}, size long, shared string, above string, place long, first boolean, last boolean, open boolean"
 
 
 class DoubleArray:
@@ -122,15 +128,16 @@ def _range_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends[nodes[over]] = digests[active[over]]
         levels.append(np.unique(nodes))
 
-    shared, inner = np.full(n, None, object), np.ones(n, bool)
-    for border in {0, len(lengths) - 1}:
+    shared, first, last = np.full(n, None, object), *np.zeros((2, n), bool)
+    for border, on_path in ((0, first), (len(lengths) - 1, last)):
         prefix = hashlib.sha256()
         for level, (_, (node,), _) in enumerate(trie.walk(np.array([border]))):
             if level:
                 prefix.update(keys[int(starts[border]) + level - 1].as_py().encode())
-            shared[node], inner[node] = prefix.hexdigest(), False
+            shared[node], on_path[node] = prefix.hexdigest(), True
+    open_ = first | last
     for nodes in reversed(levels):
-        own = nodes[inner[nodes]]
+        own = nodes[~open_[nodes]]
         leaves[own] += children[own] == 0
         saved[own] += (count[own] - 1) * size[own]
         for total, part in ((children, 1), (leaves, leaves[own]), (saved, saved[own])):
@@ -138,32 +145,48 @@ def _range_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     every = np.concatenate(levels)
     parent = trie.check[every]
     yield _part(least[every], depth[every], pa.array(least[parent], mask=every == 0), count[every], children[every], leaves[every], saved[every], ends[every],
-                size[every], shared[every], np.where(every > 0, shared[parent], None))
+                size[every], shared[every], np.where(every > 0, shared[parent], None), np.full(len(every), TaskContext.get().partitionId()),
+                first[every], last[every], open_[every])
 
 
 def _part(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    kinds = {"long": pa.int64(), "string": pa.string()}
+    kinds = {"long": pa.int64(), "string": pa.string(), "boolean": pa.bool_()}
     fields = [field.split() for field in PART.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[kind]) for c, (_, kind) in zip(columns, fields)], [name for name, _ in fields])
 
 
-def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Complete the upper nodes, which are sorted by depth, from what the ranges have found below them."""
-    held = [b for b in batches if b.num_rows]
-    if not held:
-        return
-    least, depth, _, count, children, leaves, saved, ends, size, shared, above = (c.to_numpy() for c in pa.Table.from_batches(held).columns)
-    children, leaves, saved = children.copy(), leaves.copy(), saved.copy()
-    place = {key: k for k, key in enumerate(shared)}
-    parent = np.array([place.get(key, 0) for key in above])
-    levels = np.split(np.arange(len(depth)), np.flatnonzero(np.diff(depth)) + 1)
-    for nodes in reversed(levels):
-        leaves[nodes] += children[nodes] == 0
-        saved[nodes] += (count[nodes] - 1) * size[nodes]
-        if depth[nodes[0]]:
-            for total, part in ((children, 1), (leaves, leaves[nodes]), (saved, saved[nodes])):
-                np.add.at(total, parent[nodes], part)
-    yield _part(least, depth, pa.array(least[parent], mask=depth == 0), count, children, leaves, saved, ends, size, shared, above)
+def _merged(all_ranges: bool):
+    """Join the upper nodes of neighbouring ranges; those that no range beside these can have are complete then."""
+    def run(part: pa.Table) -> pa.Table:
+        rows = {name: part.column(name).to_numpy() for name in part.column_names}
+        names, one, node = np.unique(rows["shared"], return_index=True, return_inverse=True)
+        depth, size, above = (rows[c][one] for c in ("depth", "size", "above"))
+        least, ends = np.full(len(names), np.iinfo(np.int64).max), np.full(len(names), NO_IDS, object)
+        np.minimum.at(least, node, rows["conv_id"])
+        count, children, leaves, saved = sums = np.zeros((4, len(names)), np.int64)
+        for total, c in zip(sums, ("n_convs", "n_children", "n_leaves", "saved_tokens")):
+            np.add.at(total, node, rows[c])
+        ending = rows["ends_sha256"] != NO_IDS  # a conversation ends in one range only
+        ends[node[ending]] = rows["ends_sha256"][ending]
+        first, last = np.zeros((2, len(names)), bool)
+        place = rows["place"]
+        first[node[rows["first"] & (place == place.min())]] = True
+        last[node[rows["last"] & (place == place.max())]] = True
+        open_ = (first | last) & (not all_ranges)
+
+        parent = np.searchsorted(names, np.where(depth > 0, above, ""))
+        order = np.argsort(depth, kind="stable")
+        for nodes in reversed(np.split(order, np.flatnonzero(np.diff(depth[order])) + 1)):
+            own = nodes[~open_[nodes]]
+            leaves[own] += children[own] == 0
+            saved[own] += (count[own] - 1) * size[own]
+            if depth[nodes[0]]:
+                for total, more in ((children, 1), (leaves, leaves[own]), (saved, saved[own])):
+                    np.add.at(total, parent[own], more)
+        nothing = pa.nulls(len(names), pa.int64())
+        return pa.Table.from_batches([_part(least, depth, nothing, count, children, leaves, saved, ends, size, names, above,
+                                            np.full(len(names), place[0] // MERGED_RANGES), first, last, open_)])
+    return run
 
 
 def _ended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,14 +239,14 @@ def prefix_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
             _ended, "conv_id long, n long, turns array<string>, sizes array<long>, ends string"))
         ranges = (distinct.agg(F.sum(F.size("turns"))).first()[0] or 0) // RANGE_TURNS + 1
         parts = scratch.stored(distinct.repartitionByRange(ranges, "turns").sortWithinPartitions("turns").mapInArrow(_range_nodes, PART))
-        sums = [F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_tokens")]
-        # a conversation that ends in an upper node does so in one range only
-        upper = parts.where("shared is not null").groupBy("depth", "size", "shared", "above").agg(
-            F.min("conv_id").alias("conv_id"), *sums, F.coalesce(F.max(F.when(F.col("ends_sha256") != NO_IDS, F.col("ends_sha256"))), F.lit(NO_IDS)).alias("ends_sha256"))
-        upper = scratch.stored(upper.withColumn("parent_conv_id", F.lit(None).cast("long")).select(*(f.split()[0] for f in PART.split(", ")))
-                               .repartition(1).sortWithinPartitions("depth").mapInArrow(_merged, PART))
+        tiers = [parts]
+        while ranges:
+            ranges = 0 if ranges <= MERGED_RANGES else -(-ranges // MERGED_RANGES)
+            beside = F.floor(F.col("place") / MERGED_RANGES)
+            tiers.append(scratch.stored(tiers[-1].where("open").groupBy(beside).applyInArrow(_merged(not ranges), PART)))
+        upper = reduce(DataFrame.union, tiers[1:]).where("not open")
         parents, _ = sized_broadcast(upper.select(F.col("shared").alias("above"), F.col("conv_id").alias("parent_conv_id")), 100_000)
-        inner = parts.where("shared is null")
+        nodes = parts.where("not open").union(upper)
         columns = [f.split()[0] for f in NODE.split(", ")]
-        return scratch.result(inner.where("above is null").select(columns).union(upper.select(columns)).union(
-            inner.where("above is not null").drop("parent_conv_id").join(parents, "above").select(columns)))
+        return scratch.result(nodes.where("above is null").select(columns).union(
+            nodes.where("above is not null").drop("parent_conv_id").join(parents, "above").select(columns)))

@@ -36,10 +36,11 @@ def tables(spark, talks: dict[int, list[tuple[str | None, str | None]]]):
     return turns.repartition(5), spark.createDataFrame([(c,) for c in talks], "conv_id long")
 
 
-@pytest.mark.parametrize("range_turns", [200_000, 100, 7])
-def test_nodes_equal_a_plain_trie(spark, monkeypatch, range_turns):
+@pytest.mark.parametrize("range_turns, merged", [(200_000, 32), (100, 2), (40, 3), (7, 32)])
+def test_nodes_equal_a_plain_trie(spark, monkeypatch, range_turns, merged):
     # turns made up for the test
     monkeypatch.setattr(prefix_trie, "RANGE_TURNS", range_turns)
+    monkeypatch.setattr(prefix_trie, "MERGED_RANGES", merged)
     draw = random.Random(range_turns)
     talks = {c: [(draw.choice(["user", "", "bot"]), draw.choice(["", "a", "bb", "é🙂", "c" * 50])) for _ in range(draw.randrange(5))] for c in range(300)}
     talks |= {1000 + c: [("user", "same")] * 3 for c in range(200)}  # copies
