@@ -9,12 +9,13 @@ are handed out, and the window is cut there.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from array import array
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,20 @@ WINDOW = 64
 MOST_KNOWN = 600_000
 
 
+class KnownWords(dict):
+    """The ids of each word as bytes, encoded when the word is first asked for; long words are not held."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        found = array("i", self.encode(word)).tobytes()
+        if len(word) <= WINDOW:
+            self[word] = found
+        return found
+
+
 class PieceCoder:
     """Encodes and decodes as the model's own library does, for BPE models with byte fallback."""
 
@@ -56,7 +71,7 @@ class PieceCoder:
             self.surface[i] = piece.replace(SPACE, " ").encode()
         for byte, i in self.bytes.items():
             self.surface[i] = bytes([byte])
-        self.known: dict[str, list[int]] = {}
+        self.known = KnownWords(self.word)
 
     @staticmethod
     def _pair(left: int, right: int) -> int:
@@ -154,19 +169,11 @@ class PieceCoder:
     def encode(self, text: str) -> np.ndarray:
         if not text:
             return np.zeros(0, np.int32)
-        ids: list[int] = []
-        known = self.known
-        if len(known) + len(self.fits) > MOST_KNOWN:
-            known.clear()
+        if len(self.known) + len(self.fits) > MOST_KNOWN:
+            self.known.clear()
             self.fits.clear()
-        for word in WORDS.findall(SPACE + text.replace(" ", SPACE)):
-            found = known.get(word)
-            if found is None:
-                found = self.word(word)
-                if len(word) <= WINDOW:
-                    known[word] = found
-            ids += found
-        return np.array(ids, np.int32)
+        words = WORDS.findall(SPACE + text.replace(" ", SPACE))
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``encode`` was given; a piece of a character becomes U+FFFD."""
@@ -174,7 +181,7 @@ class PieceCoder:
         return text.removeprefix(" ")
 
 
-WORDS = regex.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 def encoded(docs: DataFrame, model: str) -> DataFrame:
