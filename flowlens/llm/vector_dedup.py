@@ -29,6 +29,10 @@ CELL_ROWS = 4096
 TILE_ROWS, BLOCK_ROWS = 8192, 512
 
 
+def doubles(column: pa.Array) -> list[np.ndarray]:
+    return list_rows(column.cast(pa.list_(pa.float64())))
+
+
 def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -50,7 +54,7 @@ def _radii(found: dict[tuple[int, int], np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             widest: dict[tuple[int, int, int], float] = {}
-            for label, vector in zip(batch.column("label").to_numpy(), list_rows(batch.column("vector"))):
+            for label, vector in zip(batch.column("label").to_numpy(), doubles(batch.column("vector"))):
                 if (middle := found.get((label, len(vector)))) is not None:
                     cosine = middle @ (vector / np.linalg.norm(vector))
                     own = (int(label), len(vector), int(np.argmax(cosine)))
@@ -68,7 +72,7 @@ def _cells(found: dict[tuple[int, int], np.ndarray], radii: dict[tuple[int, int]
         apart = {kind: np.sqrt(np.maximum(2 - 2 * middle @ middle.T, 0)) for kind, middle in found.items()}
         for batch in batches:
             labels, cells = batch.column("label").to_numpy(), []
-            for label, vector in zip(labels, list_rows(batch.column("vector"))):
+            for label, vector in zip(labels, doubles(batch.column("vector"))):
                 middle = found.get((label, len(vector)))
                 if middle is None or len(middle) == 1:
                     cells.append([0])
@@ -95,7 +99,7 @@ def _products(least_cosine: float):
                 tile = table.slice(start, end - start).combine_chunks().sort_by("vec_id")
                 ids, weight = tile.column("vec_id").to_numpy(), tile.column("weight").to_numpy()
                 row, column, guest = (tile.column(c).to_numpy(zero_copy_only=False) for c in ("as_row", "as_column", "guest"))
-                vectors = unit(np.stack(list_rows(tile.column("vector").combine_chunks())))
+                vectors = unit(np.stack(doubles(tile.column("vector").combine_chunks())))
                 links, pairs = np.zeros(len(ids), np.int64), [np.zeros((2, 0), np.int64)]
                 for first in range(0, len(ids), BLOCK_ROWS):
                     left, right = np.nonzero(vectors[first:first + BLOCK_ROWS] @ vectors.T >= least_cosine)
@@ -119,8 +123,10 @@ def vector_components(vectors: DataFrame, least_cosine: float = 0.98, sample: in
     or holds a NULL or non-finite number, is linked with nothing; so are vectors of different
     length.  ``kept`` marks one row per component: the one with the smallest id.
     """
+    # single precision is stored and shuffled as such, and widened where it is computed with
+    numbers = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("long").alias("label"),
-                          F.col("embedding").cast("array<double>").alias("vector"))
+                          F.col("embedding").cast(numbers).alias("vector"))
     sound = (F.col("label").isNotNull() & F.exists("vector", lambda x: x != 0)
              & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != math.inf)))
     rows = rows.withColumn("vector", F.when(sound, F.col("vector")))
@@ -144,7 +150,7 @@ def vector_components(vectors: DataFrame, least_cosine: float = 0.98, sample: in
     for label, length, cell, radius in widest.collect():  # a row for each cell
         radii[label, length][cell] = radius
 
-    placed = distinct.mapInArrow(_cells(found, radii, math.acos(least_cosine)), "vec_id long, label long, weight long, vector array<double>, cells array<int>")
+    placed = distinct.mapInArrow(_cells(found, radii, math.acos(least_cosine)), f"vec_id long, label long, weight long, vector {numbers}, cells array<int>")
     placed = placed.select("*", F.posexplode("cells").alias("visit", "cell")).drop("cells").withColumn("length", F.size("vector"))
     where = ["label", "length", "cell"]
     # a vector is compared as a row in its own cell and as a column there and in every cell it visits;

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from flowlens.llm import anchors, ngram_join, passage_dedup, suffix_dedup, vector_dedup
@@ -71,6 +72,13 @@ def test_vectors(spark):
         assert by_id(got, "n_links", "component_id") == want
 
 
+def test_vectors_in_single_precision(spark):
+    draw = random.Random(4)
+    rows = [(k, [float(np.float32(draw.gauss(0, 1 if d < 3 else 0.05))) for d in range(16)], k % 2) for k in range(400)]
+    got = vector_dedup.vector_components(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"), cell_rows=32)
+    assert by_id(got, "n_links", "component_id") == vector_components(rows, 0.98)
+
+
 def test_vectors_linked_across_cells(spark):
     # vectors that differ in four directions only, so that many links cross the borders of small cells
     draw = random.Random(5)
