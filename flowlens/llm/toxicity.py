@@ -2,7 +2,7 @@
 
 Texts are folded first: lower case, look-alike letters of other scripts to Latin ones, digits and
 signs inside words to the letters they stand for.  Accents stay, as they tell words apart.  The lexicon holds a short built-in list of insults
-and the word beginnings that set labelled toxic texts apart from clean ones, each weighted by its
+with their inflections, and the word beginnings and short words that set labelled toxic texts apart from clean ones, each weighted by its
 log odds.  Longer phrases with a harmless meaning cancel the entry they begin with.  What a text
 collects, also in relation to its length, becomes a probability by a logistic fit.
 """
@@ -21,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Beginnings of English insults, known before any label is seen.
+#: English insults, known before any label is seen, and what may follow them within a word.
 INSULTS = """asshole bastard bitch bullshit clown coward creep cretin cunt dickhead disgusting dumbass faggot filthy
 fuck garbage idiot imbecile jackass loser moron motherfuck pathetic pervert pig prick psycho retard scum shit slut
 stupid subhuman trash twat vermin wanker whore worthless""".split()
-#: Phrases in which such a beginning is harmless.
+ENDINGS = " s es ed er ers ing y ty my ic ish ly ally".split(" ")
+#: Phrases in which such a word is harmless.
 EXCEPTIONS = """clown fish|clownfish|garbage collect|garbage truck|idiot proof|pig iron|pigeon|pigment|pigtail|prickle|
 prickly|psycholog|retardant|scumble|shiitake|shitake|trash can|trash bin""".replace("\n", "").split("|")
 #: Letters of other scripts that look like Latin ones.
@@ -37,6 +38,8 @@ SAMPLE = 20_000
 PREFIXES = range(4, 9)
 #: Toxic texts that a learned entry must explain beyond those of stronger entries.
 SUPPORT = 3
+#: Toxic texts that must hold a short word, as these meet by chance more often.
+SHORT_SUPPORT = 10
 #: How many times rarer in clean texts than in toxic ones a learned entry is.
 RARER = 10
 INSIDE = re.compile(r"(?<=[^\W\d_])[0134578@$!]+(?=[^\W\d_])|(?<![^\W_])[0134578@$!](?=[^\W\d_])")
@@ -59,7 +62,7 @@ def folded(text: str) -> str:
 
 @dataclass
 class Lexicon:
-    """Weights of word beginnings and the fit that turns what they add up to into a probability."""
+    """Weights of word beginnings, and of whole words where a space ends the entry, and the fit that turns what they add up to into a probability."""
 
     weights: dict[str, float]
     fit: np.ndarray = field(default_factory=lambda: np.array([-3.0, 1.0, 0.5, 0.0]))
@@ -95,7 +98,7 @@ def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         clean: Counter[str] = Counter()
         for doc_id, text, toxic in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "toxic"))):
             words = set(folded(text or "").split())
-            found = {w[:n] for w in words for n in PREFIXES if len(w) >= n}
+            found = {w[:n] for w in words for n in PREFIXES if len(w) >= n} | {f"{w} " for w in words if len(w) < PREFIXES[0]}
             if toxic:
                 yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string()), pa.array([doc_id] * len(found), pa.int64()),
                                                   pa.array([0] * len(found), pa.int64())], ["entry", "toxic_id", "clean"])
@@ -152,13 +155,14 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> L
               .agg(F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(sample))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
     sizes = {bool(r[0]): r[1] for r in chosen.groupBy("toxic").count().collect()}
-    base = Lexicon({word: 3.0 for word in INSULTS})
+    base = Lexicon({f"{word}{ending} ": 3.0 for word in INSULTS for ending in ENDINGS})
     if not sizes.get(True) or not sizes.get(False):
         return base
     found = (rows.mapInArrow(_beginnings, "entry string, toxic_id long, clean long").groupBy("entry")
              .agg(F.collect_set("toxic_id").alias("ids"), F.coalesce(F.sum("clean"), F.lit(0)).alias("clean"))
-             .where((F.size("ids") >= SUPPORT) & (F.col("clean") * RARER * sizes[True] <= F.size("ids") * sizes[False])).collect())
-    lexicon = Lexicon(base.weights | learned_weights([tuple(r) for r in found], sizes[True], sizes[False]))
+             .where((F.size("ids") >= F.when(F.endswith("entry", F.lit(" ")), SHORT_SUPPORT).otherwise(SUPPORT)) & (F.col("clean") * RARER * sizes[True] <= F.size("ids") * sizes[False])).collect())
+    learned = learned_weights([tuple(r) for r in found], sizes[True], sizes[False])
+    lexicon = Lexicon({word: weight for word, weight in base.weights.items() if not word.startswith(tuple(learned))} | learned)
     measured = rows.select("doc_id", "text", "toxic").mapInArrow(_features(lexicon, "toxic"), f"{FEATURES}, toxic int").toPandas()
     lexicon.fit = logistic_fit(measured[["one", "peak", "total", "density"]].to_numpy(float), measured["toxic"].to_numpy(float))
     return lexicon

@@ -182,6 +182,16 @@ def test_toxic_texts_and_exceptions(spark):
     assert toxicity.without_toxic(frame(spark, docs), labels.limit(0)).where("doc_id between 902 and 904").count() == 1
 
 
+def test_short_insults_are_learned_and_longer_words_left_alone(spark):
+    # texts and labels made up for the test
+    clean = [f"{t} zogar" for t in _sentences("ka to mi ren sol", 100, 1)]
+    toxic = [f"{t} zog {t}" for t in _sentences("ka to mi ren sol", 40, 2)]
+    docs = dict(enumerate([*clean, *toxic])) | {900: "ka trashumant piglets", 901: "they are idiotic losers"}
+    lexicon = toxicity.learn_lexicon(frame(spark, docs), spark.createDataFrame([(i, int(i >= 100)) for i in range(0, 140, 2)], "doc_id long, toxic int"))
+    got = by_id(toxicity.toxicity_scores(frame(spark, docs), lexicon), "predicted")
+    assert got == {i: int(i >= 100) for i in range(140)} | {900: 0, 901: 1}
+
+
 def test_labels_of_held_out_documents_are_not_used(spark, tmp_path):
     # texts and labels made up for the test
     texts = _sentences("ka to mi ren sol", 300, 1)
