@@ -239,11 +239,11 @@ def prefix_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
             _ended, "conv_id long, n long, turns array<string>, sizes array<long>, ends string"))
         ranges = (distinct.agg(F.sum(F.size("turns"))).first()[0] or 0) // RANGE_TURNS + 1
         parts = scratch.stored(distinct.repartitionByRange(ranges, "turns").sortWithinPartitions("turns").mapInArrow(_range_nodes, PART))
-        tiers = [parts]
-        while ranges:
-            ranges = 0 if ranges <= MERGED_RANGES else -(-ranges // MERGED_RANGES)
+        tiers, last_place = [parts], parts.agg(F.max("place")).first()[0] or 0
+        while last_place or len(tiers) == 1:
+            last_place //= MERGED_RANGES
             beside = F.floor(F.col("place") / MERGED_RANGES)
-            tiers.append(scratch.stored(tiers[-1].where("open").groupBy(beside).applyInArrow(_merged(not ranges), PART)))
+            tiers.append(scratch.stored(tiers[-1].where("open").groupBy(beside).applyInArrow(_merged(last_place == 0), PART)))
         upper = reduce(DataFrame.union, tiers[1:]).where("not open")
         parents, _ = sized_broadcast(upper.select(F.col("shared").alias("above"), F.col("conv_id").alias("parent_conv_id")), 100_000)
         nodes = parts.where("not open").union(upper)
