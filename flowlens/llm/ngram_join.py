@@ -33,6 +33,8 @@ from flowlens.operators.graph import connected_components
 BANDS = 50
 MISSED = 1e-8
 TILE_ROWS = 2048
+#: Rows of small tiles that are multiplied at once.  The product grows with their square.
+PORTION = 64
 #: Documents of a large block, about, that all of its tiles share.
 PIVOTS = 64
 COLUMN_BLOCK = 8192
@@ -120,9 +122,20 @@ def linked_rows(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
     return left[link], right[link]
 
 
+def portions(tiles: np.ndarray, rows: int = PORTION) -> Iterator[slice]:
+    """Whole tiles of a sorted column, small ones together until they have ``rows`` rows."""
+    start = 0
+    for end in (*(np.flatnonzero(np.diff(tiles)) + 1), len(tiles)):
+        if end - start >= rows or end == len(tiles):
+            yield slice(start, end)
+            start = end
+
+
 def _links(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in grouped(batches, "tile", at_least=128):
+        whole = (table.slice(part.start, part.stop - part.start) for table in grouped(batches, "tile", at_least=PORTION)
+                 for part in portions(table.column("tile").to_numpy()))
+        for table in whole:
             table = table.combine_chunks().sort_by("doc_id")
             ids = table.column("doc_id").to_numpy()
             _, first = np.unique(ids, return_index=True)

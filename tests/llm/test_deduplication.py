@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flowlens.llm import anchors, ngram_join, passage_dedup, suffix_dedup, vector_dedup
@@ -29,6 +30,16 @@ def test_large_groups_with_parts_that_stay_apart(spark, monkeypatch):
         assert by_id(got, "n_shingles", "component_id") == jaccard_components(docs, 3, percent)
 
 
+def test_small_tiles_are_multiplied_in_portions(monkeypatch):
+    product, multiplied = ngram_join.linked_rows, []
+    monkeypatch.setattr(ngram_join, "linked_rows", lambda sets, percent: multiplied.append(len(sets)) or product(sets, percent))
+    ids = np.arange(3000)
+    batch = pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids // 3), pa.array([[k // 3, 10_000 + k // 3] for k in ids])], ["doc_id", "tile", "grams"])
+    links = pa.Table.from_batches(ngram_join._links(80)(iter([batch])))
+    assert set(zip(*(links.column(c).to_pylist() for c in ("src", "dst")))) == {(k - k % 3, k) for k in range(3000) if k % 3}
+    assert sum(multiplied) == 3000 and max(multiplied) < 100
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = copies_and_overlaps()
     got = ngram_join.keep_first_of_each_group(frame(spark, docs))
