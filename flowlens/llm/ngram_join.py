@@ -60,8 +60,9 @@ def band_hashes(grams: np.ndarray, width: int) -> np.ndarray:
     factor, flip = (seeds >> np.uint64(32)).astype(np.uint32) | np.uint32(1), seeds.astype(np.uint32)
     short = (grams >> np.uint64(32)).astype(np.uint32)
     least = np.full(len(seeds), 0xFFFFFFFF, np.uint32)
-    for k in range(0, len(short), 1024):
-        order = (short[k:k + 1024, None] ^ flip) * factor
+    for k in range(0, len(short), 256):
+        order = short[k:k + 256, None] ^ flip
+        order *= factor
         np.minimum(least, order.min(axis=0), out=least)
     bands = least.reshape(BANDS, width).astype(np.uint64)
     out = np.arange(BANDS, dtype=np.uint64)
