@@ -11,7 +11,7 @@ same rows.
 State: deduplication keeps one entry per distinct record for the life of the
 stream (repeats may arrive arbitrarily late, so there is no watermark that
 could expire them); use the RocksDB state store provider at scale.  The
-duplicate alerts keep two load times per transaction id.
+duplicate alerts keep two load times per transaction id, for groups of ids together.
 
 ``run_*`` functions start the queries, process all available input
 (``availableNow``) and return the resulting table as a batch DataFrame.
@@ -36,6 +36,8 @@ from flowlens.streaming import sinks
 
 AMT = "transaction_amt"
 LATE_DAYS = 90
+#: Groups of transaction ids that share a state entry, so that one Python call serves many ids.
+ALERT_GROUPS = 1 << 13
 LATE_COLUMNS = ["sub_id", "cmte_id", "tran_id", "transaction_dt", AMT, "load_ts", "delay_days"]
 FACT_ROW_COLUMNS = [c for c in facts.FACT_COLUMNS if c not in facts.MEASURE_COLUMNS]
 
@@ -86,16 +88,27 @@ def second_rows_stream(rows: DataFrame) -> DataFrame:
     loaded earlier gives the id another alert with the corrected, smaller time.
     """
     def alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        first, second = state.get if state.exists else (None, None)
-        seen = [t for t in (first, second) if t is not None]
+        ids, first, second = state.get if state.exists else ([], [], [])
+        seen = dict(zip(ids, zip(first, second)))
+        before = {}
         for batch in batches:
-            seen = sorted([*seen, *map(int, batch["loaded"].nsmallest(2))])[:2]
-        state.update((seen[0], seen[1] if len(seen) == 2 else None))
-        if len(seen) == 2 and seen[1] != second:
-            yield pd.DataFrame({"tran_id": [key[0]], "loaded": [seen[1]]})
-
-    given = rows.where("tran_id is not null").select("tran_id", F.unix_micros("load_ts").alias("loaded"))
-    found = given.groupBy("tran_id").applyInPandasWithState(alerts, "tran_id string, loaded long", "first long, second long", "append", GroupStateTimeout.NoTimeout)
+            for tran_id, loaded in zip(batch["tran_id"].tolist(), batch["loaded"].tolist()):
+                first, second = times = seen.get(tran_id, (None, None))
+                before.setdefault(tran_id, second)
+                if first is None or loaded < first:
+                    times = loaded, first
+                elif second is None or loaded < second:
+                    times = first, loaded
+                seen[tran_id] = times
+        state.update((list(seen), [first for first, _ in seen.values()], [second for _, second in seen.values()]))
+        found = [(tran_id, seen[tran_id][1]) for tran_id, second in before.items() if seen[tran_id][1] != second]
+        if found:
+            yield pd.DataFrame(found, columns=["tran_id", "loaded"])
+
+    given = rows.where("tran_id is not null and load_ts is not null").select(
+        F.pmod(F.xxhash64("tran_id"), F.lit(ALERT_GROUPS)).alias("ids"), "tran_id", F.unix_micros("load_ts").alias("loaded"))
+    found = given.groupBy("ids").applyInPandasWithState(
+        alerts, "tran_id string, loaded long", "ids array<string>, first array<long>, second array<long>", "append", GroupStateTimeout.NoTimeout)
     return found.select("tran_id", F.timestamp_micros("loaded").alias("first_alert_ts"))
 
 

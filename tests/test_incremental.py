@@ -74,6 +74,20 @@ def test_alerts_come_with_the_second_row(spark, tmp_path):
     assert arrive(("a", 7), ("a", 3)) == {("b", 2), ("a", 5), ("a", 3)}  # loaded before the second row, so its time is corrected
 
 
+def test_alerts_keep_many_ids_in_one_state_entry(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "ALERT_GROUPS", 4)
+    for day, ids in ((1, range(50)), (2, range(0, 50, 2))):
+        table = spark.createDataFrame([(f"t{k}", dt.datetime(2020, 1, day)) for k in ids], "tran_id string, load_ts timestamp")
+        conform(table.select(*(F.col(f.name) if f.name in table.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in CONTRIBUTIONS)),
+                CONTRIBUTIONS).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        stream = streams.second_rows_stream(contribution_stream(spark, f"{tmp_path}/in"))
+        query = sinks.append_to_table(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        sinks.run_to_end(query)
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4
+    alerts = sinks.read_or_empty(spark, f"{tmp_path}/out", stream.schema).collect()
+    assert sorted((r.tran_id, r.first_alert_ts.day) for r in alerts) == sorted((f"t{k}", 2) for k in range(0, 50, 2))
+
+
 def test_updated_table_is_compacted(spark, sf0001, tmp_path):
     read_input(spark, sf0001, "contributions").repartitionByRange(7, "load_ts").write.parquet(f"{tmp_path}/in")
     stream = streams.row_counts_stream(contribution_stream(spark, f"{tmp_path}/in", max_files_per_trigger=1))
