@@ -3,15 +3,20 @@
 The search walks over the boundaries between characters.  Each boundary keeps one backpointer:
 the only last piece that byte-pair merging can leave there, which is the one compatible with the
 piece before it.  Pieces have a bounded length, so only the latest boundaries can still be built
-on; whenever their backpointers all lead through one boundary, the ids before it are final and
-are handed out, and the window is cut there.
+on; where their backpointers all lead through one boundary, the ids before it are final and are
+handed out, and the next window starts there.
+
+Each word is searched once and its ids are kept.  Letters and signs that no piece holds side by
+side never merge, so words are also split between them: "end", "end." and "end," share their ids.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -23,6 +28,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 WINDOW = 64
 MOST_KNOWN = 600_000
+LARGE_ALPHABET = 20
 
 
 class KnownWords(dict):
@@ -31,13 +37,58 @@ class KnownWords(dict):
     def __init__(self, encode: Callable[[str], list[int]]):
         super().__init__()
         self.encode = encode
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        found = array("i", self.encode(word)).tobytes()
+        found = self.older.get(word)
+        if found is None:
+            found = array("i", self.encode(word)).tobytes()
         if len(word) <= WINDOW:
             self[word] = found
         return found
 
+    def forget_unused(self) -> None:
+        """Drop the words that were not asked for since the last call."""
+        self.older = dict(self)
+        self.clear()
+
+
+class Neighbours(dict):
+    """Whether ``piece`` can follow each other piece, found out when first asked for; -1 stands for no piece."""
+
+    def __init__(self, piece: int, compatible: Callable[[int, int], bool]):
+        super().__init__({-1: True})
+        self.piece, self.compatible = piece, compatible
+
+    def __missing__(self, before: int) -> bool:
+        found = self[before] = self.compatible(before, self.piece)
+        return found
+
+
+def word_pattern(pieces: Iterable[str]) -> re.Pattern[str]:
+    """Words with the spaces before them, split wherever no piece reaches from one character to the next.
+
+    Characters that share a piece, directly or through others, form an alphabet.  The large alphabets
+    are told apart; all other characters count as one more.
+    """
+    joined: dict[str, str] = {}
+
+    def first(char: str) -> str:
+        while joined.setdefault(char, char) != char:
+            joined[char] = char = joined[joined[char]]
+        return char
+
+    for piece in pieces:
+        chars = piece.replace(SPACE, "")
+        for char in chars:
+            joined[first(char)] = first(chars[0])
+    alphabets = defaultdict(list)
+    for char in joined:
+        alphabets[first(char)].append(char)
+    large = [re.escape("".join(a)) for a in alphabets.values() if len(a) >= LARGE_ALPHABET]
+    parts = [*(f"[{a}]+" for a in large), f"[^ {SPACE}{''.join(large)}]+"]
+    return re.compile(f"[ {SPACE}]*(?:{'|'.join(parts)})|[ {SPACE}]+")
+
 
 class PieceCoder:
     """Encodes and decodes as the model's own library does, for BPE models with byte fallback."""
@@ -61,11 +112,16 @@ class PieceCoder:
             parts = self._last_merge([names.get(c, -1) for c in piece])
             if len(piece) == 1 or parts:
                 self.pieces[piece], self.parts[i] = i, parts
+        #: The length of each piece; the last entry is that of a character outside the vocabulary.
+        self.sizes = [0] * size + [1]
         self.endings = ahocorasick.Automaton()
-        for piece, i in self.pieces.items():
-            self.endings.add_word(piece, (i, len(piece)))
+        self.neighbours = [Neighbours(i, self._judge) for i in self.pieces.values()]
+        self.judged = 0
+        for (piece, i), before in zip(self.pieces.items(), self.neighbours):
+            self.sizes[i] = len(piece)
+            self.endings.add_word(piece, (i, len(piece), before))
         self.endings.make_automaton()
-        self.fits: dict[int, bool] = {}
+        self.words = word_pattern(self.pieces)
         self.surface = [b""] * size
         for piece, i in names.items():
             self.surface[i] = piece.replace(SPACE, " ").encode()
@@ -89,6 +145,10 @@ class PieceCoder:
             symbols[k:k + 2] = [self.made[self._pair(*last)]]
         return last
 
+    def _judge(self, left: int, right: int) -> bool:
+        self.judged += 1
+        return self.compatible(left, right)
+
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging leaves ``left`` and ``right`` side by side.
 
@@ -109,45 +169,48 @@ class PieceCoder:
             else:
                 return True
 
+    def _walk(self, text: str, found: list[int]) -> list[int]:
+        """The piece that ends at each boundary of ``text``, of which the first are ``found``; -1 for none.
+
+        Characters outside the vocabulary are written as bytes and never merge.
+        """
+        last, done = found + [-1] * (len(text) + 1 - len(found)), len(found) - 2
+        for place, (piece, size, fits) in self.endings.iter(text):  # for each place the longest piece comes first
+            if place > done and fits[last[place + 1 - size]]:
+                last[place + 1] = piece
+                done = place
+        return last
+
+    def _path(self, text: str, last: list[int], end: int) -> list[int]:
+        """The ids that lead to the boundary ``end``."""
+        ids: list[int] = []
+        while end > 0:
+            if last[end] >= 0:
+                ids.append(last[end])
+            else:
+                ids.extend([self.bytes[b] for b in reversed(text[end - 1].encode())])
+            end -= self.sizes[last[end]]
+        ids.reverse()
+        return ids
+
     def stream(self, text: str) -> Iterator[list[int]]:
         """Ids of ``text``, which has no inner word start, in the parts in which they become final."""
-        fits, longest = self.fits, self.longest
-        last, sizes, base, done = [-1], [0], 0, -1  # of each boundary in the window, the piece that ends there; -1 for none
-        for place, (piece, size) in self.endings.iter(text):  # for each place the longest piece comes first
-            if place == done:
-                continue
-            end = place + 1 - base
-            while len(last) < end:  # characters outside the vocabulary are written as bytes and never merge
-                last.append(-1)
-                sizes.append(1)
-            before = last[end - size] if size <= end else -2
-            fit = before == -1 or before >= 0 and fits.get(before << 32 | piece)
-            if fit is None:
-                fit = fits[before << 32 | piece] = self.compatible(before, piece)
-            if not fit:
-                continue
-            last.append(piece)
-            sizes.append(size)
-            done = place
-            if end >= WINDOW:
-                ends = set(range(end - longest + 1, end + 1))
+        start, last = 0, [-1]
+        while start < len(text):
+            part = text[start:start + 2 * max(WINDOW, len(last))]
+            last = self._walk(part, last)
+            cut = len(part)
+            if start + cut < len(text):
+                ends = set(range(max(0, cut + 1 - self.longest), cut + 1))
                 while len(ends) > 1:
                     latest = max(ends)
                     ends.remove(latest)
-                    ends.add(latest - sizes[latest])
-                if cut := ends.pop():
-                    yield self._path(text, base, last, sizes, cut)
-                    # the piece before the cut still decides what can follow it
-                    last, sizes, base = last[cut:], sizes[cut:], base + cut
-        rest = len(text) - base + 1 - len(last)
-        yield self._path(text, base, last + [-1] * rest, sizes + [1] * rest, len(text) - base)
-
-    def _path(self, text: str, base: int, last: list[int], sizes: list[int], end: int) -> list[int]:
-        ids: list[int] = []
-        while end > 0:
-            ids.extend([last[end]] if last[end] >= 0 else [self.bytes[b] for b in reversed(text[base + end - 1].encode())])
-            end -= sizes[end]
-        return ids[::-1]
+                    ends.add(latest - self.sizes[last[latest]])
+                cut = ends.pop()
+            if cut:
+                yield self._path(part, last, cut)
+                # the piece before the cut still decides what can follow it
+                start, last = start + cut, last[cut:]
 
     def spaces(self, count: int) -> list[int]:
         """Ids of a row of spaces: the longest pieces first."""
@@ -156,11 +219,16 @@ class PieceCoder:
 
     def word(self, text: str) -> list[int]:
         """Ids of any number of spaces followed by other characters."""
+        text = text.replace(" ", SPACE)
         rest = text.lstrip(SPACE)
         count = len(text) - len(rest)
         if not rest:
             return self.spaces(count)
-        ids = [i for part in self.stream((SPACE if count else "") + rest) for i in part]
+        start = text[count - 1:] if count else text
+        if len(start) <= WINDOW:
+            ids = self._path(start, self._walk(start, [-1]), len(start))
+        else:
+            ids = [i for part in self.stream(start) for i in part]
         if count > 1:  # spaces join each other only after the word has taken its own
             alone = ids[0] == self.pieces[SPACE]
             ids = self.spaces(count - 1 + alone) + ids[alone:]
@@ -169,11 +237,14 @@ class PieceCoder:
     def encode(self, text: str) -> np.ndarray:
         if not text:
             return np.zeros(0, np.int32)
-        if len(self.known) + len(self.fits) > MOST_KNOWN:
-            self.known.clear()
-            self.fits.clear()
-        words = WORDS.findall(SPACE + text.replace(" ", SPACE))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
+        if len(self.known) > MOST_KNOWN // 2:
+            self.known.forget_unused()
+        if self.judged > MOST_KNOWN:
+            for before in self.neighbours:
+                before.clear()
+                before[-1] = True
+            self.judged = 0
+        return np.frombuffer(b"".join(map(self.known.__getitem__, self.words.findall(" " + text))), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``encode`` was given; a piece of a character becomes U+FFFD."""
@@ -181,7 +252,10 @@ class PieceCoder:
         return text.removeprefix(" ")
 
 
-WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+@lru_cache(maxsize=1)
+def piece_coder(model: bytes) -> PieceCoder:
+    """The coder of ``model``, which a Python worker keeps with its known words for its next tasks."""
+    return PieceCoder(model)
 
 
 def encoded(docs: DataFrame, model: str) -> DataFrame:
@@ -198,7 +272,7 @@ def encoded(docs: DataFrame, model: str) -> DataFrame:
     docs = docs.drop(*added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = PieceCoder(spec.value)
+        coder = piece_coder(spec.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)

@@ -150,6 +150,35 @@ def test_pieces_are_final_before_the_text_ends():
     assert [i for p in parts for i in p] == coder.encode("_" + text).tolist()[-sum(map(len, parts)):]
 
 
+def test_words_next_to_signs_are_searched_once(monkeypatch):
+    with open(MODEL, "rb") as file:
+        coder = piece_encoding.PieceCoder(file.read())
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    searched = []
+    monkeypatch.setattr(coder.known, "encode", lambda word: searched.append(word) or coder.word(word))
+    for text in ("end end. end, end! end.", "сад, end! сад.", "end  сад"):
+        assert coder.encode(text).tolist() == library.encode(text)
+    assert searched == [" end", ".", ",", "!", " сад", "  сад"]
+
+
+def test_frequent_words_stay_known(monkeypatch):
+    with open(MODEL, "rb") as file:
+        coder = piece_encoding.PieceCoder(file.read())
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    monkeypatch.setattr(piece_encoding, "MOST_KNOWN", 4)
+    for text in ("often one two", "often three four", "often five six", "often one two"):
+        assert coder.encode(text).tolist() == library.encode(text)
+        assert " often" in coder.known and len(coder.known) + len(coder.known.older) <= 6
+
+
+def test_long_strings_are_searched_in_windows():
+    with open(MODEL, "rb") as file:
+        coder = piece_encoding.PieceCoder(file.read())
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    for text in ("".join(words(9, 2000)), "a" * 3001, "🙂ab" * 400):
+        assert [i for part in coder.stream(piece_encoding.SPACE + text) for i in part] == library.encode(text)
+
+
 def _sentences(syllables: str, count: int, seed: int) -> list[str]:
     draw = random.Random(seed)
     return [" ".join("".join(draw.choices(syllables.split(), k=draw.randint(1, 3))) for _ in range(draw.randint(5, 40))) for _ in range(count)]
